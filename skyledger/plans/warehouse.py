@@ -67,10 +67,22 @@ def dim_carriers_from(hist: DataFrame) -> DataFrame:
 class FlightWarehouse:
     """Lazy silver and gold tables over one set of bronze inputs."""
 
-    def __init__(self, raw: DataFrame, airports_lookup: DataFrame, carriers_lookup: DataFrame):
+    def __init__(
+        self,
+        raw: DataFrame,
+        airports_lookup: DataFrame,
+        carriers_lookup: DataFrame,
+        airports_history: DataFrame | None = None,
+        carriers_history: DataFrame | None = None,
+    ):
+        """Bronze inputs; persisted histories, when given, replace the replay of the lookup drops."""
         self.raw = raw
         self.airports_lookup = airports_lookup
         self.carriers_lookup = carriers_lookup
+        if airports_history is not None:
+            self.__dict__["airports_history"] = airports_history
+        if carriers_history is not None:
+            self.__dict__["carriers_history"] = carriers_history
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> FlightWarehouse:
