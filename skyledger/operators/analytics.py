@@ -254,4 +254,4 @@ def missing_periods(spark, loaded: DataFrame | None, start: str, as_of: str) ->
     months = month_range(spark, start, as_of)
     if loaded is not None:
         months = months.join(loaded, ["year", "month"], "left_anti")
-    return months.select("year", "month", period_text("year", "month").alias("period"))
+    return months.select("year", "month", period_text("year", "month").alias("period")).orderBy("year", "month")
