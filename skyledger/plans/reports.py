@@ -8,7 +8,7 @@ from skyledger.operators import measures, reports
 from skyledger.operators.features import enrich_flights
 from skyledger.plans.warehouse import FlightWarehouse
 
-# Default arguments of the reports, as the review notebook and dashboard use them.
+# Default arguments of the reports and dashboard visuals.
 TREND_CARRIERS = ["RV", "TZ", "KD", "PW"]
 REPORT_YEAR = 2025
 

@@ -1,4 +1,4 @@
-"""Type-2 history: the snapshot contract on hand-made drops (invented airports)."""
+"""Type-2 history rules on hand-made lookup drops (invented airports)."""
 
 import datetime as dt
 
@@ -33,7 +33,7 @@ def _by_key(rows):
     return {k: sorted(v, key=lambda r: r["valid_from"]) for k, v in out.items()}
 
 
-def test_closed_form_follows_the_contract(spark):
+def test_closed_form_follows_the_history_rules(spark):
     obs = _drops(spark)[0].unionByName(_drops(spark)[1]).unionByName(_drops(spark)[2])
     h = _by_key(snapshot_history(obs, "code", TRACKED).collect())
     assert [r["city"] for r in h["AAA"]] == ["One", "Uno"]
