@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import byte_bpe, decontamination, line_dedup, quality_rules, sharding, token_counts
+from skyledger.llm import (
+    byte_bpe,
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    line_dedup,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    token_counts,
+    toxicity,
+)
+from skyledger.llm.labels import is_held_out, training_rows
 
 SHARDS = 40
 TOKEN_LIMIT = 1024
@@ -69,3 +81,33 @@ def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document, how many an earlier document already holds, and a digest of the rest."""
     cleaned = line_dedup.drop_known_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and the group of similar documents it belongs to."""
+    return jaccard_join.link_similar_texts(_table(spark, data_dir, "documents"))
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from the labelled ones that aren't held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.ToxicityModel.fit(training_rows(docs, _table(spark, data_dir, "labels"), "toxic", toxicity.MAX_ROWS))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return model.score(docs).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of good quality, learned from the labelled ones that aren't held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels")
+    model = quality_classifier.fit_quality(training_rows(docs, labels, "quality", quality_classifier.MAX_ROWS))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    scored = quality_classifier.score_quality(docs, model)
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = html_extraction.extract_main_text(pages, html_extraction.train_labeller(pages))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
