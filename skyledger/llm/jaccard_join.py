@@ -140,14 +140,15 @@ class _Hot:
         return np.where(self.hashes[at] == shingles, self.counts[at], 0)
 
 
-PACKED = "part int, chunk binary, members binary, sizes binary, at binary, shingles binary, counts binary"
+# A chunk's shingles in one part: ``held`` counts them per member of the chunk, in the order they are packed in.
+PACKED = "part int, chunk binary, members binary, sizes binary, held binary, shingles binary, counts binary"
 
 
 def _send(parts: int, hot) -> object:
     """Deals each chunk's shingles out to ``parts`` ranges of the hash space; hot ones go along already counted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part", "chunk", "members", "sizes", "at", "shingles", "counts"]
+        names = ["part", "chunk", "members", "sizes", "held", "shingles", "counts"]
         for batch in batches:
             for _, nodes, sets in _chunks(batch.column(0)):
                 distinct = dict(zip(nodes, sets))
@@ -166,12 +167,20 @@ def _send(parts: int, hot) -> object:
                     own = order[cuts[p] : cuts[p + 1]]
                     if len(own) or p == 0:
                         head = (members, sizes.tobytes()) if p == 0 else (b"", b"")
-                        rows.append((p, chunk, *head, at[own].tobytes(), shingles[own].tobytes(), known[own].astype(np.int32).tobytes() if known[own].any() else b""))
+                        held = np.bincount(at[own], minlength=len(distinct)).astype(np.int32)
+                        counts = known[own].astype(np.int32).tobytes() if known[own].any() else b""
+                        rows.append((p, chunk, *head, held.tobytes(), shingles[own].tobytes(), counts))
                 yield pa.RecordBatch.from_arrays([pa.array(c) if i else pa.array(c, pa.int32()) for i, c in enumerate(zip(*rows))], names=names)
 
     return run
 
 
+def _owners(held: bytes) -> np.ndarray:
+    """The chunk member that each packed shingle belongs to."""
+    counts = np.frombuffer(held, np.int32)
+    return np.repeat(np.arange(len(counts)), counts)
+
+
 def _count_part(rows: pd.DataFrame) -> pd.DataFrame:
     """Keeps the shingles that several texts hold, with their counts, and returns them to their chunks."""
     rows = rows.drop_duplicates("chunk")
@@ -183,11 +192,12 @@ def _count_part(rows: pd.DataFrame) -> pd.DataFrame:
     # A shingle that is hot is never below the counts of others: hot counts are made negative to tell them apart.
     counts = np.where(known > 0, -known, counts[which]).astype(np.int32)
     shared, start, out = counts != 1, 0, []
-    for at, own, n in zip(rows["at"], shingles, lengths):
+    for held, own, n in zip(rows["held"], shingles, lengths):
         keep = shared[start : start + n]
-        out.append((np.frombuffer(at, np.int32)[keep].tobytes(), own[keep].tobytes(), counts[start : start + n][keep].tobytes()))
+        held = np.bincount(_owners(held)[keep], minlength=len(held) // 4).astype(np.int32)
+        out.append((held.tobytes(), own[keep].tobytes(), counts[start : start + n][keep].tobytes()))
         start += n
-    return rows.assign(at=[x[0] for x in out], shingles=[x[1] for x in out], counts=[x[2] for x in out])
+    return rows.assign(held=[x[0] for x in out], shingles=[x[1] for x in out], counts=[x[2] for x in out])
 
 
 def _band(n: int) -> int:
@@ -235,7 +245,7 @@ def _index_chunk(rows: pd.DataFrame) -> pd.DataFrame:
     """Index entries of a chunk's texts, and one row with the shared shingles of each text that has entries."""
     head = rows.loc[rows["members"].str.len() > 0].iloc[0]
     members, sizes = head["members"], np.frombuffer(head["sizes"], np.int32)
-    at = np.concatenate([np.frombuffer(x, np.int32) for x in rows["at"]])
+    at = np.concatenate([_owners(x) for x in rows["held"]])
     order = np.argsort(at, kind="stable")
     shingles = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["shingles"]])[order]
     counts = np.concatenate([np.frombuffer(x, np.int32) for x in rows["counts"]])[order]
@@ -348,22 +358,26 @@ def _links(entries: DataFrame, sets: DataFrame, tables: WrittenTables) -> DataFr
     with_sizes = lambda pairs: pairs.join(sizes.toDF("a", "n"), "a").join(sizes.toDF("b", "m"), "b")
     near = with_sizes(overlaps).where(_similar(F.col("overlap"), F.col("n"), F.col("m"))).select("a", "b")
     # What a text shares with others: at most its overlap with the hub, and the rest of its shared shingles.
-    seen = placed.where("size > 2 AND node != hub").join(overlaps.toDF("hub", "node", "overlap"), ["hub", "node"])
-    hub_sizes = sizes.toDF("hub", "hub_n")
-    seen = seen.join(hub_sizes, "hub").withColumn("joined", _similar(F.col("overlap"), F.col("n"), F.col("hub_n")))
-    seen = seen.select("band", "entry", "node", "n", "overlap", (F.col("shared") - F.col("overlap")).alias("rest"), "joined")
+    known = placed.select("node", "n", "shared").distinct()
+    seen = overlaps.toDF("hub", "node", "overlap").join(known, "node").join(sizes.toDF("hub", "hub_n"), "hub")
+    seen = seen.withColumn("joined", _similar(F.col("overlap"), F.col("n"), F.col("hub_n")))
+    seen = seen.select("hub", "node", "n", "overlap", (F.col("shared") - F.col("overlap")).alias("rest"), "joined")
+    further = _open_pairs(seen).distinct()
+    checked = with_sizes(_overlaps(further, sets)).where(_similar(F.col("overlap"), F.col("n"), F.col("m")))
+    return near.unionByName(checked.select("a", "b"))
+
+
+def _open_pairs(seen: DataFrame) -> DataFrame:
+    """Pairs (a, b) compared with the same hub that may be similar though not both are linked to it."""
     x, y = seen.where("NOT joined").alias("x"), seen.alias("y")
     most = F.least("x.overlap", "y.overlap") + F.least("x.rest", "y.rest")
-    open_pairs = x.join(
+    pairs = x.join(
         y,
-        (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.entry") == F.col("y.entry"))
+        (F.col("x.hub") == F.col("y.hub"))
         & (F.col("y.joined") | (F.col("x.node") < F.col("y.node")))
         & _similar(F.least(most, F.col("x.n"), F.col("y.n")), F.col("x.n"), F.col("y.n")),
     )
-    further = open_pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    checked = with_sizes(_overlaps(further, sets)).where(_similar(F.col("overlap"), F.col("n"), F.col("m")))
-    return near.unionByName(checked.select("a", "b"))
+    return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
 def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
