@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import analytics, quality, staging
 from skyledger.plans.warehouse import FlightWarehouse, read_table
 from skyledger.session import run_folder
+from skyledger.sources import storage
 
 # The first reporting month the warehouse loads, and the run date of the
 # monthly job the period queries describe.
@@ -47,7 +48,7 @@ def aircraft_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month change of each route's mean arrival delay and traffic."""
-    return analytics.route_month_over_month(FlightWarehouse.from_dir(spark, data_dir).route_mart)
+    return analytics.route_month_over_month(FlightWarehouse.from_dir(spark, data_dir).route_mart_core)
 
 
 def carrier_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,9 @@ def period_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loaded_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reporting months already present in the bronze flight table."""
+    """Reporting months already present in the bronze flight table; none if there is no table yet."""
+    if not storage.exists(spark, f"{data_dir.rstrip('/')}/flights_raw.parquet"):
+        return spark.createDataFrame([], "year int, month int")
     return analytics.loaded_periods(read_table(spark, data_dir, "flights_raw"))
 
 

@@ -108,12 +108,12 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ("stage_flights", wh.staged),
         ("completed_flights", wh.completed),
         ("disrupted_flights", wh.disrupted),
-        ("enrich_flights", wh.completed),
+        ("enrich_flights", wh.enriched),
         ("build_dim_airports", wh.dim_airports),
         ("build_dim_carriers", wh.dim_carriers),
-        ("build_fact_flights", wh.completed),
+        ("build_fact_flights", wh.fact_core),
         ("carrier_monthly_performance", wh.carrier_mart),
-        ("route_delay_trends", wh.route_mart),
+        ("route_delay_trends", wh.route_mart_core),
     ]
     return reduce(DataFrame.unionByName, [count_rows(df, name) for name, df in tables])
 
@@ -123,11 +123,11 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = FlightWarehouse.from_dir(spark, data_dir)
     gold = wh.gold()
     counts = {
-        "fct_flights": wh.completed,
+        "fct_flights": wh.fact_core,
         "dim_airports": wh.dim_airports,
         "dim_carriers": wh.dim_carriers,
         "agg_carrier_monthly_performance": wh.carrier_mart,
-        "agg_route_delay_trends": wh.route_mart,
+        "agg_route_delay_trends": wh.route_mart_core,
     }
     parts = []
     for name, df in gold.items():

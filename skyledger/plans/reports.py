@@ -63,7 +63,7 @@ def carrier_trend(spark: SparkSession, data_dir: str, codes: list[str] | None =
 
 def worst_route_months(spark: SparkSession, data_dir: str, min_flights: int = 100, n: int = 15) -> DataFrame:
     """Route-months with the highest mean arrival delay among those with enough flights."""
-    return reports.worst_route_months(FlightWarehouse.from_dir(spark, data_dir).route_mart, min_flights, n)
+    return reports.worst_route_months(FlightWarehouse.from_dir(spark, data_dir).route_mart_core, min_flights, n)
 
 
 def most_delayed_carrier_in_month(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 7) -> DataFrame:
@@ -112,7 +112,7 @@ def dashboard_route_table(
 ) -> DataFrame:
     """Per route: summed flights, mean of monthly means, and the flight-weighted mean."""
     wh = FlightWarehouse.from_dir(spark, data_dir)
-    return measures.route_table(wh.route_mart, wh.fact_core, wh.dim_airports, slicers)
+    return measures.route_table(wh.route_mart_core, wh.fact_core, wh.dim_airports, slicers)
 
 
 def dashboard_slicer_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,6 +150,11 @@ class FlightWarehouse:
         congestion = features.enrich_flights(self.completed, only={"origin_hourly_avg_delay_30d"})
         return marts.route_monthly(star.build_fact(congestion, self.dim_carriers, self.dim_airports), self.dim_airports)
 
+    @cached_property
+    def route_mart_core(self) -> DataFrame:
+        """The route mart without its congestion score (NULL here), for jobs that don't read it."""
+        return marts.route_monthly(self.fact_core, self.dim_airports)
+
     def gold(self) -> dict[str, DataFrame]:
         """The five gold tables under their published names."""
         return {

@@ -30,18 +30,20 @@ from skyledger.operators import analytics, sqlgate, staging
 from skyledger.plans.warehouse import read_table
 from skyledger.schemas import RAW_FLIGHT_COLUMNS, RAW_FLIGHT_FIELDS
 from skyledger.session import run_folder
+from skyledger.sources import storage
 from skyledger.sources.landing import archive_files, extract_records, typed_records
 
 FLIGHT_RECORD_FIELDS = len(RAW_FLIGHT_FIELDS) + 1
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table stored as ``<data_dir>/<name>.parquet`` read as a stream of new files."""
+    """A table stored as ``<data_dir>/<name>.parquet``, one file or a folder of them, read as a stream of new files."""
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    # A file stream takes a folder or a pattern; the pattern matches just this table, whichever of the two it is.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def _run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -109,7 +111,7 @@ def stream_airport_hourly_departures(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def stream_aircraft_duty_sessions(spark: SparkSession, data_dir: str, gap: str = "4 hours") -> DataFrame:
+def stream_aircraft_duty_sessions(spark: SparkSession, data_dir: str, gap_hours: int = 4) -> DataFrame:
     """Duty periods per aircraft: session windows on scheduled departure with a 4-hour gap.
 
     Session state lives in the checkpointed state store and merges across
@@ -120,6 +122,8 @@ def stream_aircraft_duty_sessions(spark: SparkSession, data_dir: str, gap: str =
     flights = analytics.known_tail(
         scheduled_departure(staging.completed(staging.stage_flights(stream_table(spark, data_dir, "flights_raw"))))
     )
+    # A session window still takes in an event exactly one gap later, which here begins a new period.
+    gap = f"{gap_hours * 3_600_000_000 - 1} microseconds"
     sessions = flights.groupBy("tail_number", F.session_window("event_time", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("legs")
     )
@@ -137,7 +141,7 @@ def stream_aircraft_duty_sessions(spark: SparkSession, data_dir: str, gap: str =
     )
     out = spark.read.parquet(f"{folder}/result")
     return out.select(
-        "tail_number", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "legs"
+        "tail_number", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("INTERVAL 0.000001 SECOND")).alias("session_end"), "legs"
     )
 
 
@@ -179,10 +183,9 @@ def stream_ingest_landing_archives(spark: SparkSession, data_dir: str) -> DataFr
 
     _run_batches(files, folder, handle)
     schema = read_table(spark, data_dir, "flights_raw").schema
-    try:
-        out = spark.read.option("basePath", f"{folder}/bronze").parquet(f"{folder}/bronze/batch=*")
-    except Exception:
+    if not any(storage.list_names(spark, f"{folder}/bronze/{b}")[1:] for b in storage.list_names(spark, f"{folder}/bronze")):
         return spark.createDataFrame([], schema)
+    out = spark.read.option("basePath", f"{folder}/bronze").parquet(f"{folder}/bronze/batch=*")
     return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
