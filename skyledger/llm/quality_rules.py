@@ -99,7 +99,7 @@ BASE_RULES = (FEW_WORDS, REPEATED_WORDS)
 # Symbols per word, share of repeated lines and mean word length far outside those of prose in any language.
 STYLE_RULES = (
     Rule("symbols", lambda t: 10 * n_symbols(t) > n_words(t)),
-    Rule("repeated_lines", lambda t: 100 * n_dup_lines(t) > 30 * F.size(F.split(t, "\n"))),
+    Rule("repeated_lines", lambda t: 2 * n_dup_lines(t) > F.size(F.split(t, "\n"))),
     Rule("word_length", lambda t: ~word_chars(t).between(2 * n_words(t), 20 * n_words(t))),
 )
 
