@@ -30,11 +30,7 @@ from skyledger.operators.windows import (
     trailing_rows_mean,
 )
 from skyledger.schemas import ENRICHED_COLUMNS, FLIGHT_ORDER, STAGED_FLIGHT_COLUMNS
-
-# In-bucket windows group by key plus these leading order columns.
-FLIGHT_BUCKET = ["fl_date", "crs_dep_time"]
-AIRCRAFT_BUCKET = ["fl_date", "dep_time"]
-
+from skyledger.session import written
 
 # Every ordered window breaks ties by the flight's rank in the total flight
 # order. The rank comes from one global sort (range-partitioned, so parallel
@@ -57,6 +53,12 @@ WINDOW_FEATURES = [
     "route_90d_avg_delay",
 ]
 AIRCRAFT_WINDOW_ORDER = ["fl_date", DEP_HOUR, "dep_time", RANK]
+# Trailing means: the averaged column, the grouping keys and the number of earlier flights.
+TRAILING_MEANS = {
+    "origin_hourly_avg_delay_30d": ("dep_delay", ["origin", HOUR], 30),
+    "carrier_90d_avg_delay": ("arr_delay", ["carrier_code"], 90),
+    "route_90d_avg_delay": ("arr_delay", ["origin", "dest"], 90),
+}
 
 
 def rank_flights(completed: DataFrame) -> DataFrame:
@@ -69,37 +71,37 @@ def rank_flights(completed: DataFrame) -> DataFrame:
     )
 
 
+def _window_feature(ranked: DataFrame, name: str) -> DataFrame:
+    """One window feature per flight rank, computed on the columns it needs only."""
+    if name == "prev_flight_arr_delay":
+        flights = ranked.select(RANK, "tail_number", "fl_date", DEP_HOUR, "dep_time", "arr_delay")
+        out = previous_value(flights, "arr_delay", ["tail_number"], AIRCRAFT_WINDOW_ORDER, AIRCRAFT_BUCKET, name)
+    elif name == "origin_hourly_flight_count":
+        out = group_count(ranked.select(RANK, "origin", "fl_date", HOUR), ["origin", "fl_date", HOUR], name)
+    else:
+        value, keys, rows = TRAILING_MEANS[name]
+        flights = ranked.select(*dict.fromkeys([RANK, "fl_date", HOUR, *keys, value]))
+        out = trailing_rows_mean(flights, value, keys, FLIGHT_WINDOW_ORDER, FLIGHT_BUCKET, rows, name)
+    return out.select(RANK, name)
+
+
 def enrich_flights(completed: DataFrame, only: set[str] | None = None) -> DataFrame:
     """Completed flights plus the eight feature columns.
 
     ``only`` limits the ordered-window features computed (the others are
     NULL); callers that read a subset of the features use it to skip whole
     window pipelines. The calendar flags and the label are always computed.
+
+    Flights are ranked once and the ranked rows are written, when this function
+    is called. Each feature is then computed on a few columns of them and joined
+    back by rank, so wide rows are shuffled once for all features.
     """
     wanted = set(WINDOW_FEATURES) if only is None else set(only)
-    order = FLIGHT_WINDOW_ORDER
-    base = rank_flights(completed) if wanted else completed
-    df = base
-    if "prev_flight_arr_delay" in wanted:
-        df = previous_value(
-            df, "arr_delay", ["tail_number"], AIRCRAFT_WINDOW_ORDER, AIRCRAFT_BUCKET, "prev_flight_arr_delay", base=base
-        )
-    if "origin_hourly_avg_delay_30d" in wanted:
-        df = trailing_rows_mean(
-            df, "dep_delay", ["origin", HOUR], order, FLIGHT_BUCKET, 30, "origin_hourly_avg_delay_30d", base=base
-        )
-    if "origin_hourly_flight_count" in wanted:
-        df = group_count(df, ["origin", "fl_date", HOUR], "origin_hourly_flight_count")
-    if "carrier_90d_avg_delay" in wanted:
-        df = trailing_rows_mean(
-            df, "arr_delay", ["carrier_code"], order, FLIGHT_BUCKET, 90, "carrier_90d_avg_delay", base=base
-        )
-    if "route_90d_avg_delay" in wanted:
-        df = trailing_rows_mean(
-            df, "arr_delay", ["origin", "dest"], order, FLIGHT_BUCKET, 90, "route_90d_avg_delay", base=base
-        )
+    df = ranked = written(rank_flights(completed), "ranked-flights") if wanted else completed
     for name in WINDOW_FEATURES:
-        if name not in wanted:
+        if name in wanted:
+            df = df.join(_window_feature(ranked, name), RANK, "left")
+        else:
             dtype = "bigint" if name == "origin_hourly_flight_count" else "double"
             df = df.withColumn(name, F.lit(None).cast(dtype))
     df = delay_label(calendar_flags(df))

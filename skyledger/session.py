@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "skyledger") -> SparkSession:
@@ -34,12 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that persist state (snapshot history, streaming checkpoints, written
-    tables) place it under this folder. The setting must be present: on a
-    cluster it names shared storage every executor can reach.
+    tables) place it under this folder. On a cluster the setting must be present,
+    as it names storage that every executor reaches; a local session without it
+    gets a temporary folder of its own.
     """
     configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return configured.rstrip("/")
@@ -48,3 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/skyledger/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root and read back.
+
+    Every plan built on the result reads the stored rows instead of computing
+    them again, and a lost executor costs no earlier stage.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

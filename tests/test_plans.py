@@ -22,5 +22,5 @@ def test_warehouse_path_stays_in_the_jvm(spark, small_dir):
 
 def test_marts_skip_unread_window_features(spark, small_dir):
     wh = FlightWarehouse.from_dir(spark, small_dir)
-    assert "monotonically_increasing_id" in _plan(wh.fact)
-    assert "monotonically_increasing_id" not in _plan(wh.carrier_mart)
+    assert "_ord#" in _plan(wh.fact)
+    assert "_ord#" not in _plan(wh.carrier_mart)
