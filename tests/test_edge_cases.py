@@ -68,6 +68,10 @@ def test_sql_gate(spark):
         "WITH m AS (SELECT * FROM gold.fct_flights) SELECT count(*) FROM m",
         "SELECT airport_code, valid_from AS created_at FROM dim_airports",
         "select 1 from agg_route_delay_trends union select 2 from gold.agg_carrier_monthly_performance",
+        "SELECT carrier_sk, count(*) FROM fct_flights GROUP BY carrier_sk HAVING count(*) > 5",
+        "SELECT sum(arr_delay) OVER w FROM fct_flights WINDOW w AS (PARTITION BY carrier_sk)",
+        "SELECT /*+ BROADCAST(d) */ * FROM fct_flights f JOIN dim_carriers d USING (carrier_sk)",
+        "WITH a AS (SELECT 1 AS x), b AS (SELECT x FROM a) SELECT * FROM b WHERE x IN (SELECT x FROM a)",
     ]
     refused = [
         "DROP TABLE gold.dim_carriers",
@@ -75,6 +79,14 @@ def test_sql_gate(spark):
         "SELECT * FROM parquet.`/tmp/x`",
         "SELECT reflect('java.lang.System', 'getProperty', 'user.home')",
         "SELECT * FROM bronze.flights_raw",
+        "SELECT * FROM IDENTIFIER('secret')",
+        "SELECT 'CTE [secret]', s.* FROM secret s",
+        "SELECT * FROM (WITH secret AS (SELECT 1) SELECT * FROM secret) AS a, secret",
+        "SELECT 1 WHERE EXISTS (SELECT 1 FROM secret)",
+        "SELECT * FROM secret VERSION AS OF 1",
+        "SELECT " + ", ".join(f"{i} AS c{i}" for i in range(40)) + ", reflect('java.lang.System', 'exit', '1')",
+        "SELECT sum(1) OVER w FROM fct_flights WINDOW w AS (PARTITION BY reflect('java.lang.System', 'nanoTime'))",
+        "SHOW TABLES",
         "```sql\nSELECT 1\n```",
         "WITH m AS (SELECT 1) INSERT INTO t SELECT * FROM m",
     ]
