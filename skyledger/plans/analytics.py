@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import analytics, quality, staging
+from skyledger.operators import analytics, quality, rotations, staging, trends
 from skyledger.plans.warehouse import FlightWarehouse, read_table
 from skyledger.session import run_folder
 from skyledger.sources import storage
@@ -41,6 +41,27 @@ def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.delay_propagation_chains(FlightWarehouse.from_dir(spark, data_dir).completed)
 
 
+def airport_turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ground time of aircraft between an arrival and their next departure, per airport and hour."""
+    return rotations.airport_turnaround_times(FlightWarehouse.from_dir(spark, data_dir).completed)
+
+
+def late_aircraft_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-aircraft delay traced back to the airport and cause where the aircraft's day went wrong."""
+    return rotations.late_aircraft_root_causes(FlightWarehouse.from_dir(spark, data_dir).completed)
+
+
+def carrier_on_time_streaks(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
+    """Each carrier's runs of days on which its share of delayed flights stayed under ``threshold``."""
+    return trends.carrier_on_time_streaks(FlightWarehouse.from_dir(spark, data_dir).completed, threshold)
+
+
+def relabelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that the fact labels with a carrier or airport name not valid when they flew."""
+    wh = FlightWarehouse.from_dir(spark, data_dir)
+    return trends.relabelled_flights(wh.completed, wh.dim_carriers, wh.dim_airports)
+
+
 def aircraft_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs that leave from an airport other than where the aircraft's previous leg arrived."""
     return analytics.aircraft_continuity_breaks(FlightWarehouse.from_dir(spark, data_dir).completed)

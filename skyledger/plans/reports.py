@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import measures, reports
+from skyledger.operators import measures, reports, staging, trends
 from skyledger.operators.features import enrich_flights
-from skyledger.plans.warehouse import FlightWarehouse
+from skyledger.plans.landing import ingest_monthly_flights
+from skyledger.plans.warehouse import FlightWarehouse, read_table
 
 # Default arguments of the reports and dashboard visuals.
 TREND_CARRIERS = ["RV", "TZ", "KD", "PW"]
@@ -127,3 +128,10 @@ def flights_to_destination(
     """Flights per destination airport through the destination relationship."""
     wh = FlightWarehouse.from_dir(spark, data_dir)
     return measures.flights_to_destination(wh.fact_core, wh.dim_airports, city, country)
+
+
+def route_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay of each route by month of the year, archives not loaded yet included."""
+    raw = read_table(spark, data_dir, "flights_raw")
+    flights = raw.unionByName(ingest_monthly_flights(spark, data_dir).select(*raw.columns))
+    return trends.route_seasonality(staging.completed(staging.stage_flights(flights)))
