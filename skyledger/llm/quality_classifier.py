@@ -9,6 +9,8 @@ trained word reduces to one number, which workers remember.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
+from math import fsum
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +24,42 @@ BUCKETS = 1 << 16
 DIMENSIONS = 12
 EPOCHS = 8
 RATE = 0.5
-# Words a Python worker remembers.
+# Words, and character n-grams, that a Python worker remembers.
 CACHE_SIZE = 400_000
 # Stands for a word that repeats the one before it.
 REPEAT = "\x00repeat"
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of the word and of its character n-grams of 2 to 4, word ends marked."""
+def subwords(word: str) -> tuple[str, set[str]]:
+    """The word with its ends marked, and its other character n-grams of 2 to 4."""
     closed = f"<{word}>" if len(word) <= 40 else f"<{word[:20]}{word[-20:]}>"
     grams = {closed[i : i + n] for n in (2, 3, 4) for i in range(len(closed) - n + 1)}
-    return [zlib.crc32(g.encode("utf-8", "surrogatepass")) % BUCKETS for g in sorted(grams | {closed})]
+    grams.discard(closed)
+    return closed, grams
+
+
+def bucket(gram: str) -> int:
+    return zlib.crc32(gram.encode("utf-8", "surrogatepass")) % BUCKETS
+
+
+def _buckets(word: str) -> list[int]:
+    closed, grams = subwords(word)
+    return [bucket(g) for g in (closed, *sorted(grams))]
+
+
+class _Remembered(dict):
+    """Values computed when first asked for; all are forgotten once there are ``CACHE_SIZE``."""
+
+    def __init__(self, compute: Callable[[str], float]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key: str) -> float:
+        value = self.compute(key)
+        if len(self) >= CACHE_SIZE:
+            self.clear()
+        self[key] = value
+        return value
 
 
 def _words(text: str | None) -> list[str]:
@@ -45,7 +72,9 @@ class QualityModel:
 
     def __init__(self, weights: np.ndarray, bias: float):
         self.weights, self.bias = weights, bias
-        self.known: dict[str, float] = {}
+        self.by_bucket: list[float] = weights.tolist()
+        self.grams = _Remembered(lambda gram: self.by_bucket[bucket(gram)])
+        self.words = _Remembered(self._word_logit)
 
     @classmethod
     def fit(cls, texts: list[str], labels: list[int], seed: int = 7) -> QualityModel:
@@ -62,7 +91,7 @@ class QualityModel:
             buckets, shares = [], []
             words = _words(text)
             for w in words:
-                ids = seen.get(w) or seen.setdefault(w, subwords(w))
+                ids = seen.get(w) or seen.setdefault(w, _buckets(w))
                 buckets += ids
                 shares += [1 / (len(ids) * len(words))] * len(ids)
             ids, where = np.unique(np.array(buckets, np.int32), return_inverse=True)
@@ -86,18 +115,14 @@ class QualityModel:
                 vectors[ids] -= np.outer(step, back)
         return cls(vectors @ (output[1] - output[0]), float(bias[1] - bias[0]))
 
-    def _learn(self, word: str) -> float:
-        if len(self.known) >= CACHE_SIZE:
-            self.known.clear()
-        self.known[word] = value = float(self.weights[subwords(word)].mean())
-        return value
+    def _word_logit(self, word: str) -> float:
+        closed, grams = subwords(word)
+        # An exact sum, as a set has no fixed order.
+        return (self.by_bucket[bucket(closed)] + fsum(map(self.grams.__getitem__, grams))) / (1 + len(grams))
 
     def score(self, text: str | None) -> float:
         words = _words(text)
-        try:
-            total = sum(map(self.known.__getitem__, words))
-        except KeyError:
-            total = sum(self.known[w] if w in self.known else self._learn(w) for w in words)
+        total = sum(map(self.words.__getitem__, words))
         logit = self.bias + total / max(len(words), 1)
         return float(1 / (1 + np.exp(-np.clip(logit, -50, 50))))
 
