@@ -87,16 +87,20 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_keys(wh.completed, wh.dim_carriers, wh.dim_airports)
 
 
-def run_data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_data_quality_checks(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
     """The eight warehouse tests on the gold tables, one report row per check.
 
-    The scheduled refresh fails when an error check fails (``quality.enforce``);
-    this report itself always returns every check.
+    The report is written first. With ``fail_on_error`` a failed error check then
+    fails the run; warnings never do. No test reads a window feature, so the fact
+    is built without them.
     """
     wh = FlightWarehouse.from_dir(spark, data_dir)
     report = quality.run_checks(
         {"fct_flights": wh.fact_core, "dim_airports": wh.dim_airports, "dim_carriers": wh.dim_carriers}
     )
+    report = publish(spark, report, run_folder(spark, "checks"), "data_tests")
+    if fail_on_error:
+        quality.enforce(report.collect())
     return report
 
 

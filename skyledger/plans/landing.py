@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators import analytics
 from skyledger.plans.analytics import AS_OF, LOAD_START
@@ -12,6 +15,10 @@ from skyledger.sources import landing, lookups
 from skyledger.sources.bronze import BronzeFlights
 
 
+# The monthly load runs on the 15th.
+RUN_DATES = tuple(dt.date(2026, month, 15) for month in (1, 2, 3, 4))
+
+
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing volume's files as a binary-file table."""
     return read_table(spark, data_dir, "landing_files")
@@ -44,13 +51,45 @@ def sanitize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.sanitize_column_names(landing_files(spark, data_dir))
 
 
-def ingest_monthly_flights(spark: SparkSession, data_dir: str, start: str = LOAD_START, as_of: str = AS_OF) -> DataFrame:
-    """Append every missing month's flights from the landing archives to bronze; returns the appended rows."""
-    bronze = BronzeFlights(spark, read_table(spark, data_dir, "flights_raw"), run_folder(spark, "bronze"))
+def ingest_monthly_flights(
+    spark: SparkSession, data_dir: str, start: str = LOAD_START, as_of: str = AS_OF, root: str | None = None
+) -> DataFrame:
+    """Append every missing month's flights from the landing archives to bronze; returns the appended rows.
+
+    ``root`` is the folder of the appended months. A run with the ``root`` of an
+    earlier one continues from it; without one, each run starts anew.
+    """
+    bronze = BronzeFlights(spark, read_table(spark, data_dir, "flights_raw"), root or run_folder(spark, "bronze"))
     result = bronze.ingest(landing_files(spark, data_dir), start, as_of)
     return result.appended
 
 
+def scheduled_monthly_loads(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: tuple[dt.date, ...] = RUN_DATES,
+    start: str = LOAD_START,
+    root: str | None = None,
+) -> DataFrame:
+    """Run the monthly load on each date, continuing from the run before it, and report every month it lacked.
+
+    A run sees the files that had landed before its date began (UTC). A month it
+    couldn't load is pending and comes up again in the next run.
+    """
+    bronze = BronzeFlights(spark, read_table(spark, data_dir, "flights_raw"), root or run_folder(spark, "bronze"))
+    files = landing_files(spark, data_dir)
+    report = []
+    for day in run_dates:
+        begin = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        missing = bronze.missing(start, day.isoformat()).collect()
+        result = bronze.ingest(files.where(F.col("modificationTime") < F.lit(begin)), start, day.isoformat())
+        added = {(year, month): rows for year, month, rows in result.months}
+        for year, month, _ in missing:
+            rows = added.get((year, month), 0)
+            report.append((day, year, month, "loaded" if rows else "pending", rows))
+    return spark.createDataFrame(report, "run_date date, year int, month int, status string, rows_added bigint")
+
+
 def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the headerless airport and airline files into bronze lookup tables, refusing HTML."""
     return lookups.load_lookup_files(spark, landing_files(spark, data_dir), run_folder(spark, "bronze"))

@@ -63,9 +63,9 @@ def trailing_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.trailing_day_averages(FlightWarehouse.from_dir(spark, data_dir).completed)
 
 
-def _replay(spark: SparkSession, staged: DataFrame, key: str, tracked: list[str], columns: list[str], name: str):
+def _replay(spark: SparkSession, staged: DataFrame, key: str, tracked: list[str], columns: list[str], root: str):
     """Replay drops one at a time, oldest first, into a persisted history store."""
-    store = history.SnapshotStore(spark, run_folder(spark, name), key, tracked, columns)
+    store = history.SnapshotStore(spark, root, key, tracked, columns)
     drops = [r["as_of"] for r in staged.select("as_of").distinct().orderBy("as_of").collect()]
     for ts in drops:
         store.apply(staged.where(F.col("as_of") == F.lit(ts)))
@@ -77,16 +77,16 @@ def _replay(spark: SparkSession, staged: DataFrame, key: str, tracked: list[str]
     return out.select(*columns, "valid_from", "valid_to")
 
 
-def snapshot_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 airport history: each lookup drop replayed as a snapshot at its load time, persisted."""
+def snapshot_airports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Type-2 airport history: each lookup drop replayed as a snapshot at its load time, persisted under ``root``."""
     staged = staged_airport_drops(read_table(spark, data_dir, "airports_lookup"))
-    return _replay(spark, staged, "airport_code", AIRPORT_TRACKED, STAGED_AIRPORT_COLUMNS, "airports_snapshot")
+    return _replay(spark, staged, "airport_code", AIRPORT_TRACKED, STAGED_AIRPORT_COLUMNS, root or run_folder(spark, "airports_snapshot"))
 
 
-def snapshot_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 carrier history: each airline lookup drop replayed as a snapshot at its load time, persisted."""
+def snapshot_carriers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Type-2 carrier history: each airline lookup drop replayed as a snapshot at its load time, persisted under ``root``."""
     staged = staged_carrier_drops(read_table(spark, data_dir, "carriers_lookup"))
-    return _replay(spark, staged, "carrier_code", CARRIER_TRACKED, STAGED_CARRIER_COLUMNS, "carriers_snapshot")
+    return _replay(spark, staged, "carrier_code", CARRIER_TRACKED, STAGED_CARRIER_COLUMNS, root or run_folder(spark, "carriers_snapshot"))
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import zipfile
 
 import pytest
 
+from skyledger.plans.landing import scheduled_monthly_loads
 from skyledger.schemas import RAW_FLIGHT_FIELDS, RAW_FLIGHT_SCHEMA
 from skyledger.sources import storage
 from skyledger.sources.bronze import BronzeFlights
@@ -57,3 +58,30 @@ def test_a_run_stopped_before_its_marker_ends_whole(spark, landing, tmp_path):
     assert bronze.ingest(landing[1], "2025-08", "2025-09-30").months == [(2025, 8, 3)]
     assert numbers(bronze.table()) == [1, 2, 3, 4, 5, 6]
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
+
+
+def test_scheduled_loads_continue_from_the_last_run(spark, tmp_path):
+    def landed(year, month, records, day):
+        path, _, length, content = archive(year, month, records)
+        return path, day, length, content
+
+    utc = dt.timezone.utc
+    files = [
+        landed(2025, 8, [record(2025, 8, 1), record(2025, 8, 2)], dt.datetime(2025, 9, 14, 23, 59, tzinfo=utc)),
+        # Lands as the first run's day begins, so only the second run sees it.
+        landed(2025, 9, [record(2025, 9, 3)], dt.datetime(2025, 9, 15, tzinfo=utc)),
+    ]
+    spark.createDataFrame(files, "path string, modificationTime timestamp, length bigint, content binary").write.parquet(f"{tmp_path}/landing_files.parquet")
+    spark.createDataFrame([], RAW_FLIGHT_SCHEMA).write.parquet(f"{tmp_path}/flights_raw.parquet")
+    first, second = dt.date(2025, 9, 15), dt.date(2025, 10, 15)
+
+    def run():
+        return sorted(tuple(r) for r in scheduled_monthly_loads(spark, str(tmp_path), (first, second), "2025-08", f"{tmp_path}/bronze").collect())
+
+    assert run() == [
+        (first, 2025, 8, "loaded", 2),
+        (first, 2025, 9, "pending", 0),
+        (second, 2025, 9, "loaded", 1),
+        (second, 2025, 10, "pending", 0),
+    ]
+    assert run() == [(second, 2025, 10, "pending", 0)]
