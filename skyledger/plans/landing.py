@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import analytics
+from skyledger.operators.reconciliation import record_differences
 from skyledger.plans.analytics import AS_OF, LOAD_START
 from skyledger.plans.warehouse import read_table
-from skyledger.session import run_folder
+from skyledger.schemas import RAW_FLIGHT_COLUMNS, RAW_FLIGHT_FIELDS
+from skyledger.session import run_folder, written
 from skyledger.sources import landing, lookups
-from skyledger.sources.bronze import BronzeFlights
+from skyledger.sources.bronze import FLIGHT_RECORD_FIELDS, BronzeFlights
+from skyledger.sources.sinks import publish
 
 
 # The monthly load runs on the 15th.
@@ -90,6 +93,38 @@ def scheduled_monthly_loads(
     return spark.createDataFrame(report, "run_date date, year int, month int, status string, rows_added bigint")
 
 
+def reconcile_monthly_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Compare each month's archives with its bronze rows, to find records a load lost, changed or repeated.
+
+    The differing records are published as table ``differences`` under ``root``;
+    the result counts them per month. Bronze is only read.
+    """
+    archives = landing.archive_files(landing_files(spark, data_dir)).where("is_zip")
+    tasks = max(1, min(archives.count(), 2000))
+    records = landing.typed_records(
+        landing.extract_records(archives.repartition(tasks, "path")), RAW_FLIGHT_FIELDS, FLIGHT_RECORD_FIELDS
+    )
+    period = F.format_string("%04d-%02d", *landing.archive_period())
+    # Unpacked once; the counts and the comparison read the written rows.
+    records = written(records.select(*RAW_FLIGHT_COLUMNS, F.col("_problem").alias("problem"), period.alias("period")), "extracted")
+    months = archives.select("year", "month", F.format_string("%04d-%02d", "year", "month").alias("period")).distinct()
+    bronze = read_table(spark, data_dir, "flights_raw").select(*RAW_FLIGHT_COLUMNS)
+    bronze = bronze.withColumn("period", F.format_string("%04d-%02d", "Year", "Month")).join(months, "period", "left_semi")
+    valid = records.where("problem IS NULL").drop("problem")
+    differences = publish(
+        spark, record_differences(valid, bronze.select(*valid.columns)), root or run_folder(spark, "reconciliation"), "differences"
+    )
+    parts = [
+        records.groupBy("period").agg(F.count_if(F.col("problem").isNull()).alias("file_rows"), F.count("problem").alias("malformed_rows")),
+        bronze.groupBy("period").agg(F.count(F.lit(1)).alias("bronze_rows")),
+        differences.groupBy("period").agg(F.sum("missing").alias("missing_rows"), F.sum("surplus").alias("surplus_rows")),
+    ]
+    for part in parts:
+        months = months.join(part, "period", "left")
+    counts = ["file_rows", "malformed_rows", "bronze_rows", "missing_rows", "surplus_rows"]
+    return months.select("year", "month", *counts).fillna(0, counts)
+
+
 def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the headerless airport and airline files into bronze lookup tables, refusing HTML."""
     return lookups.load_lookup_files(spark, landing_files(spark, data_dir), run_folder(spark, "bronze"))
