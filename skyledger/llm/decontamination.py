@@ -9,7 +9,7 @@ the item by one value throughout, and chance matches don't.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.expressions import BLANK, let
@@ -19,6 +19,8 @@ WINDOW = 5
 MIN_SHARE = 0.75
 # Item windows that are broadcast, at about 100 bytes each; more are joined by a shuffle.
 BROADCAST_WINDOWS = 200_000
+# Words by which parts of one copy may be shifted against each other.
+REACH = 100
 
 # Units of measure and currency that take a placeholder when they follow a number.
 UNITS = (
@@ -76,6 +78,48 @@ def template_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.select("key", "at", "w.window", "w.slots").where("window IS NOT NULL")
 
 
+def _one_to_one(values: Column) -> Column:
+    """Whether each value of the item stands for one value in the document, and the other way round."""
+    return (F.size(F.array_distinct(F.transform(values, lambda v: v["a"]))) == F.size(values)) & (
+        F.size(F.array_distinct(F.transform(values, lambda v: v["b"]))) == F.size(values)
+    )
+
+
+def _places(candidates: DataFrame) -> DataFrame:
+    """Rows (key, item, size, plain, windows, values): the windows with values that one place of a document holds.
+
+    Windows at the same distance from their place in the item form a stretch. A
+    place is a stretch and those around it that don't contradict its values, so
+    words put in or left out don't break it. If no values of the document
+    contradict each other, all of it is one place.
+    """
+    pair = lambda z: F.struct(z["item_slots"].alias("a"), z["slots"].alias("b"))
+    rows = (
+        candidates.select("*", F.explode_outer("valued").alias("v"))
+        .select("key", "item", "size", "plain", "v.window", "v.seen", F.explode_outer("v.of_item").alias("i"))
+        .select("key", "item", "size", "plain", "window", "i", F.explode_outer("seen").alias("d"))
+        .withColumn("pairs", F.transform(F.arrays_zip("i.item_slots", "d.slots"), pair))
+    )
+    group = ["key", "item", "size", "plain"]
+    # Without a shift, the row stands for the whole document.
+    shifts = F.explode(F.array(F.col("d.at") - F.col("i.item_at"), F.lit(None)))
+    stretches = rows.select("*", shifts.alias("shift")).groupBy(*group, "shift").agg(
+        F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("values")
+    )
+    near = Window.partitionBy("key", "item").orderBy("shift").rangeBetween(-REACH, REACH)
+    off = lambda x: F.abs(x["shift"] - F.col("shift")).alias("off")
+    nearest = F.array_sort(F.transform("around", lambda x: F.struct(off(x), x["windows"].alias("windows"), x["values"].alias("values"))))
+
+    def add(place: Column, x: Column) -> Column:
+        values = F.array_union(place["values"], x["values"])
+        joined = F.struct(F.array_union(place["windows"], x["windows"]).alias("windows"), values.alias("values"))
+        return F.when(_one_to_one(values), joined).otherwise(place)
+
+    sound = stretches.where(_one_to_one(F.col("values")))
+    places = sound.withColumn("around", F.collect_list(F.struct("shift", "windows", "values")).over(near))
+    return places.select(*group, F.aggregate(nearest, F.struct("windows", "values"), add).alias("p")).select(*group, "p.*")
+
+
 def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -88,35 +132,31 @@ def find_benchmark_items(
     """Rows (doc_id, item_id, share, altered) for documents that hold a benchmark item.
 
     ``share`` is the part of the item's windows found in the document;
-    ``altered`` tells that some of its values differ. Null, empty and blank
-    texts on either side match nothing, and repeated rows count once.
+    ``altered`` tells that some of its values differ. Values are compared place
+    by place, and the best place counts. Null, empty and blank texts on either
+    side match nothing, and repeated rows count once.
     """
     items = template_windows(benchmark, item_id, item_text).withColumnsRenamed({"key": "item", "slots": "item_slots", "at": "item_at"})
-    items = items.groupBy("item", "window").agg(F.min(F.struct("item_at", "item_slots"))["item_slots"].alias("item_slots"))
+    items = items.groupBy("item", "window").agg(F.collect_set(F.struct("item_at", "item_slots")).alias("of_item"))
     sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
     small = items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     found = template_windows(docs, doc_id, text).join(F.broadcast(items) if small else items, "window")
-    # One row per document, item and window, whichever of a document's repeats it comes from.
+    # One row per document, item and window, with all places of the values it holds.
     hits = found.groupBy("key", "item", "window").agg(
-        F.first("item_slots").alias("item_slots"), F.min("slots").alias("slots")
-    )
-    pairs = F.when(
-        F.col("slots").isNotNull(),
-        F.transform(F.arrays_zip("item_slots", "slots"), lambda z: F.struct(z["item_slots"].alias("a"), z["slots"].alias("b"))),
+        F.first("of_item").alias("of_item"), F.collect_list(F.when(F.col("slots").isNotNull(), F.struct("at", "slots"))).alias("seen")
     )
     per_item = hits.groupBy("key", "item").agg(
-        F.count(F.lit(1)).alias("hits"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")
-    )
-    # Each value of the item stands for one value in the document, and the other way round.
-    one_to_one = (F.size(F.array_distinct(F.transform("values", lambda v: v["a"]))) == F.size("values")) & (
-        F.size(F.array_distinct(F.transform("values", lambda v: v["b"]))) == F.size("values")
+        F.count(F.lit(1)).alias("hits"),
+        F.collect_list(F.when(F.size("seen") > 0, F.struct("window", "of_item", "seen"))).alias("valued"),
     )
-    scored = per_item.join(sizes, "item").withColumn("share", F.col("hits") / F.col("size"))
-    return scored.where((F.col("share") >= min_share) & one_to_one).select(
-        F.col("key").alias("doc_id"),
-        F.col("item").alias("item_id"),
-        "share",
-        F.exists("values", lambda v: v["a"] != v["b"]).alias("altered"),
+    candidates = per_item.join(sizes, "item").where(F.col("hits") / F.col("size") >= min_share)
+    places = _places(candidates.withColumn("plain", F.col("hits") - F.size("valued")))
+    share = (F.col("plain") + F.size("windows")) / F.col("size")
+    same = ~F.exists("values", lambda v: v["a"] != v["b"])
+    best = places.select("key", "item", F.struct(share.alias("share"), same.alias("same")).alias("place"))
+    best = best.where(F.col("place.share") >= min_share).groupBy("key", "item").agg(F.max("place").alias("place"))
+    return best.select(
+        F.col("key").alias("doc_id"), F.col("item").alias("item_id"), "place.share", (~F.col("place.same")).alias("altered")
     )
 
 

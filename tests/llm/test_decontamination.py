@@ -42,3 +42,11 @@ def test_empty_tables_and_removal(spark, make_docs):
     assert decontamination.find_benchmark_items(make_docs([ITEM]), benchmark.limit(0)).count() == 0
     kept = decontamination.drop_contaminated(make_docs([ITEM, CLEAN, None]), benchmark)
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
+def test_values_are_compared_place_by_place(spark, make_docs):
+    teams = "The red team scored 9 points in the first half and the blue team scored 4 points in the first half. Who won the game?"
+    variant = ITEM.replace("60", "80").replace("45", "70")
+    longer = teams.replace("half and", "half of the long game and")
+    out = found(spark, make_docs([teams, f"{variant} {ITEM}", f"{CLEAN} {longer}"]), [(1, ITEM), (2, teams)])
+    assert out == {(0, 2): False, (1, 1): False, (2, 2): False}
