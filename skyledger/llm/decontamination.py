@@ -78,11 +78,9 @@ def template_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.select("key", "at", "w.window", "w.slots").where("window IS NOT NULL")
 
 
-def _one_to_one(values: Column) -> Column:
-    """Whether each value of the item stands for one value in the document, and the other way round."""
-    return (F.size(F.array_distinct(F.transform(values, lambda v: v["a"]))) == F.size(values)) & (
-        F.size(F.array_distinct(F.transform(values, lambda v: v["b"]))) == F.size(values)
-    )
+def _agree(values: Column) -> Column:
+    """Whether each value of the item stands for one value in the document; two may stand for the same."""
+    return F.size(F.array_distinct(F.transform(values, lambda v: v["a"]))) == F.size(values)
 
 
 def _places(candidates: DataFrame) -> DataFrame:
@@ -113,9 +111,9 @@ def _places(candidates: DataFrame) -> DataFrame:
     def add(place: Column, x: Column) -> Column:
         values = F.array_union(place["values"], x["values"])
         joined = F.struct(F.array_union(place["windows"], x["windows"]).alias("windows"), values.alias("values"))
-        return F.when(_one_to_one(values), joined).otherwise(place)
+        return F.when(_agree(values), joined).otherwise(place)
 
-    sound = stretches.where(_one_to_one(F.col("values")))
+    sound = stretches.where(_agree(F.col("values")))
     places = sound.withColumn("around", F.collect_list(F.struct("shift", "windows", "values")).over(near))
     return places.select(*group, F.aggregate(nearest, F.struct("windows", "values"), add).alias("p")).select(*group, "p.*")
 

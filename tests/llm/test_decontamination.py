@@ -50,3 +50,8 @@ def test_values_are_compared_place_by_place(spark, make_docs):
     longer = teams.replace("half and", "half of the long game and")
     out = found(spark, make_docs([teams, f"{variant} {ITEM}", f"{CLEAN} {longer}"]), [(1, ITEM), (2, teams)])
     assert out == {(0, 2): False, (1, 1): False, (2, 2): False}
+
+
+def test_two_values_may_get_the_same_new_value(spark, make_docs):
+    cows = "The farmer on the hill has 12 cows and buys 30 more at the market, how many cows are there now?"
+    assert found(spark, make_docs([cows.replace("12", "20").replace("30", "20")]), [(1, cows)]) == {(0, 1): True}
