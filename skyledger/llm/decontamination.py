@@ -29,8 +29,24 @@ UNITS = (
 ).split()
 
 NUMBER = r"[+-]?[$€£]?\d[\d.,:/]*%?"
-# A capitalised word is a name unless it begins a sentence or a line.
-NAME = r"(?<=[\p{Ll}\d,;] )\p{Lu}\p{Ll}+"
+# Common words that begin sentences in English, German, French and Spanish. Words that are also names aren't listed.
+COMMON = (
+    "About After All Also Although And Any Are As At Because Before Both But By Calculate Can Compute Consider Could "
+    "Determine Did Do Does During Each Every Find For From Given Has Have He Her Here His How However If In Is It Its Let "
+    "Many More Most My No Not Now Of On Once One Only Or Other Our She Should Since So Some Suppose Than That The Their "
+    "Then There These They This Those To Two Under Was We Were What When Where Which While Who Whose Why With Would Yes "
+    "You Your "
+    "Aber Alle Als Am Auf Aus Bei Berechne Bis Da Damit Dann Das Dass Dem Der Des Die Dies Diese Dieser Ein Eine Einem "
+    "Einen Einer Er Es Für Hat Ich Ihr Im Ist Jede Jeder Kein Man Mit Nach Nicht Nun Nur Ob Oder Sein Seine Sie Sind Um "
+    "Und Von Vor Wann War Warum Was Welche Welcher Wenn Wer Wie Wieviel Wir Wird Wo Zu Zum Zur Zwei "
+    "Après Au Aux Avec Avant Ce Ces Cette Chaque Combien Comme Comment Dans De Depuis Deux Du Elles En Est Et Il Ils "
+    "Je Leur Lorsque Mais Nous On Ou Où Par Pendant Pour Pourquoi Quand Que Quel Quelle Qui Sa Sans Si Sur Tous "
+    "Un Une Vous "
+    "Ahora Antes Aunque Cada Como Con Cuando Cuántas Cuántos Cuál Cómo Del Desde Después Dos Ellos Entre Es Esta "
+    "Este Hay Lo Más No Para Pero Por Porque Qué Quién Se Según Sin Sobre Sus También Todos Uno Y"
+).split()
+# Any other capitalised word is taken for a name. The word alone decides, so a copy gets the same template anywhere.
+NAME = rf"(?=\p{{Lu}})(?<!\S)(?!(?:{'|'.join(sorted(set(COMMON)))})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}+"
 
 
 def _templated(text: Column) -> Column:

@@ -55,3 +55,9 @@ def test_values_are_compared_place_by_place(spark, make_docs):
 def test_two_values_may_get_the_same_new_value(spark, make_docs):
     cows = "The farmer on the hill has 12 cows and buys 30 more at the market, how many cows are there now?"
     assert found(spark, make_docs([cows.replace("12", "20").replace("30", "20")]), [(1, cows)]) == {(0, 1): True}
+
+
+def test_names_that_begin_sentences_may_change(spark, make_docs):
+    tom = "Tom has 5 apples. Tom buys 3 more apples at the shop. How many apples does Tom have now?"
+    texts = [tom.replace("Tom", "Ben"), f"Ben asked: {tom}", f"He asked, {tom}", tom.replace("Tom", "Will")]
+    assert found(spark, make_docs(texts), [(1, tom)]) == {(0, 1): True, (1, 1): False, (2, 1): False, (3, 1): True}
