@@ -52,46 +52,51 @@ NAME = rf"(?=\p{{Lu}})(?<!\S)(?!(?:{'|'.join(sorted(set(COMMON)))})(?!\p{{L}}))\
 def _templated(text: Column) -> Column:
     """The text with placeholders, each followed by its value: ``\\u0001N`` number, ``U`` unit, ``P`` name."""
     mark = "\u0001"
-    out = F.regexp_replace(text, NAME, f"{mark}P$0")
-    out = F.regexp_replace(out, rf"(?<![^\s(])({NUMBER}) ({'|'.join(UNITS)})(?![^\s.,;:!?)])", f"{mark}N$1 {mark}U$2")
-    return F.regexp_replace(out, rf"(?<![^\s(])({NUMBER})(?=[\s.,;:!?)]|$)", f"{mark}N$1")
+    named = F.regexp_replace(text, NAME, f"{mark}P$0")
+    out = F.regexp_replace(named, rf"(?<![^\s(])({NUMBER}) ({'|'.join(UNITS)})(?![^\s.,;:!?)])", f"{mark}N$1 {mark}U$2")
+    out = F.regexp_replace(out, rf"(?<![^\s(])({NUMBER})(?=[\s.,;:!?)]|$)", f"{mark}N$1")
+    return F.when(text.rlike(r"\d"), out).otherwise(named)
 
 
 def template_windows(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Rows (key, at, window, slots): the hash of every run of five template words and the values it holds.
 
     ``slots`` lists the placeholder values of the window, or is null without
-    any. Windows of fewer than three plain words say too little and are left
-    out. A text of fewer than five words is one window.
+    any. The template of a window of fewer than three plain words says too
+    little, so such a window is hashed with its values, and its ``slots`` are
+    empty. A text of fewer than five words is one window.
     """
-    plain = F.coalesce(F.col(text), F.lit(""))
-    raw = F.when(plain.rlike(r"\d|" + NAME), _templated(plain)).otherwise(plain)
-    words = F.filter(F.split(F.lower(raw), f"{BLANK}+"), lambda w: w != "")
-
-    def windows(w: Column, slots: bool) -> Column:
-        spans = F.sequence(F.lit(0), F.greatest(F.size(w) - WINDOW, F.lit(0)))
-        if not slots:
-            values = F.lit(None).cast("array<string>")
-            return F.transform(
-                spans,
-                lambda i: F.struct(F.xxhash64(*[F.get(w, i + k) for k in range(WINDOW)]).alias("window"), values.alias("slots")),
-            )
-        is_slot = lambda x: F.startswith(x, F.lit("\u0001"))
-        kind = lambda x: F.when(is_slot(x), F.substring(x, 1, 2)).otherwise(x)
+    words = F.filter(F.split(F.lower(_templated(F.col(text))), f"{BLANK}+"), lambda w: w != "")
+    is_slot = lambda x: F.startswith(x, F.lit("\u0001"))
+
+    def windows(w: Column, kinds: Column, marks: Column) -> Column:
+        hashed = lambda x, i: F.xxhash64(*[F.get(x, i + k) for k in range(WINDOW)]).alias("window")
+        room = F.greatest(F.least(F.size(w), F.lit(WINDOW)) - 3, F.lit(0))
+        none, empty = F.lit(None).cast("array<string>"), F.array().cast("array<string>")
 
         def one(i: Column) -> Column:
-            span = F.slice(w, i + 1, WINDOW)
-            values = F.filter(span, is_slot)
-            informative = F.size(span) - F.size(values) >= F.least(F.lit(3), F.size(span))
-            hashed = F.xxhash64(*[kind(F.get(w, i + k)) for k in range(WINDOW)])
-            return F.struct(F.when(informative, hashed).alias("window"), F.when(F.size(values) > 0, values).alias("slots"))
+            n = sum((F.get(marks, i + k) for k in range(1, WINDOW)), F.get(marks, i))
+            values = F.filter(F.slice(w, i + 1, WINDOW), is_slot)
+            telling = F.when(n == 0, F.struct(hashed(w, i), none.alias("slots")))
+            telling = telling.when(n <= room, F.struct(hashed(kinds, i), values.alias("slots")))
+            return telling.otherwise(F.struct(hashed(w, i), empty.alias("slots")))
 
-        return F.transform(spans, one)
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - WINDOW, F.lit(0))), one)
 
-    spans = let(words, lambda w: F.when(F.contains(raw, F.lit("\u0001")), windows(w, True)).otherwise(windows(w, False)))
+    kinds = lambda w: F.transform(w, lambda x: F.when(is_slot(x), F.substring(x, 1, 2)).otherwise(x))
+    marks = lambda w: F.concat(F.transform(w, lambda x: is_slot(x).cast("int")), F.array_repeat(F.lit(0), WINDOW - 1))
+    spans = let(words, lambda w: let(kinds(w), lambda k: let(marks(w), lambda m: windows(w, k, m))))
     filled = docs.where(F.col(text).rlike(r"[^\x20\x09-\x0D]"))
-    rows = filled.select(F.col(key).alias("key"), F.posexplode(spans).alias("at", "w"))
-    return rows.select("key", "at", "w.window", "w.slots").where("window IS NOT NULL")
+    return filled.select(F.col(key).alias("key"), F.posexplode(spans).alias("at", "w")).select("key", "at", "w.window", "w.slots")
+
+
+def _share(found: Column) -> Column:
+    """The part of an item's windows that is found: of all, or of those with a telling template if these are the most.
+
+    ``found`` counts the windows found; ``literal`` of them were compared with their values.
+    """
+    templates = F.when(F.col("telling") * 2 > F.col("size"), (found - F.col("literal")) / F.col("telling"))
+    return F.greatest(found / F.col("size"), templates)
 
 
 def _agree(values: Column) -> Column:
@@ -100,21 +105,21 @@ def _agree(values: Column) -> Column:
 
 
 def _places(candidates: DataFrame) -> DataFrame:
-    """Rows (key, item, size, plain, windows, values): the windows with values that one place of a document holds.
+    """Rows (key, item, size, telling, literal, plain, windows, values): the windows with values that one place of a document holds.
 
     Windows at the same distance from their place in the item form a stretch. A
     place is a stretch and those around it that don't contradict its values, so
     words put in or left out don't break it. If no values of the document
     contradict each other, all of it is one place.
     """
+    group = ["key", "item", "size", "telling", "literal", "plain"]
     pair = lambda z: F.struct(z["item_slots"].alias("a"), z["slots"].alias("b"))
     rows = (
         candidates.select("*", F.explode_outer("valued").alias("v"))
-        .select("key", "item", "size", "plain", "v.window", "v.seen", F.explode_outer("v.of_item").alias("i"))
-        .select("key", "item", "size", "plain", "window", "i", F.explode_outer("seen").alias("d"))
+        .select(*group, "v.window", "v.seen", F.explode_outer("v.of_item").alias("i"))
+        .select(*group, "window", "i", F.explode_outer("seen").alias("d"))
         .withColumn("pairs", F.transform(F.arrays_zip("i.item_slots", "d.slots"), pair))
     )
-    group = ["key", "item", "size", "plain"]
     # Without a shift, the row stands for the whole document.
     shifts = F.explode(F.array(F.col("d.at") - F.col("i.item_at"), F.lit(None)))
     stretches = rows.select("*", shifts.alias("shift")).groupBy(*group, "shift").agg(
@@ -152,20 +157,25 @@ def find_benchmark_items(
     """
     items = template_windows(benchmark, item_id, item_text).withColumnsRenamed({"key": "item", "slots": "item_slots", "at": "item_at"})
     items = items.groupBy("item", "window").agg(F.collect_set(F.struct("item_at", "item_slots")).alias("of_item"))
-    sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
+    literal = lambda slots: F.coalesce(F.size(slots) == 0, F.lit(False))
+    telling = F.count_if(~F.exists("of_item", lambda i: literal(i["item_slots"])))
+    sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("size"), telling.alias("telling"))
     small = items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     found = template_windows(docs, doc_id, text).join(F.broadcast(items) if small else items, "window")
     # One row per document, item and window, with all places of the values it holds.
     hits = found.groupBy("key", "item", "window").agg(
-        F.first("of_item").alias("of_item"), F.collect_list(F.when(F.col("slots").isNotNull(), F.struct("at", "slots"))).alias("seen")
+        F.first("of_item").alias("of_item"),
+        F.collect_list(F.when(F.size("slots") > 0, F.struct("at", "slots"))).alias("seen"),
+        F.max(literal(F.col("slots"))).alias("literal"),
     )
     per_item = hits.groupBy("key", "item").agg(
         F.count(F.lit(1)).alias("hits"),
+        F.count_if("literal").alias("literal"),
         F.collect_list(F.when(F.size("seen") > 0, F.struct("window", "of_item", "seen"))).alias("valued"),
     )
-    candidates = per_item.join(sizes, "item").where(F.col("hits") / F.col("size") >= min_share)
+    candidates = per_item.join(sizes, "item").where(_share(F.col("hits")) >= min_share)
     places = _places(candidates.withColumn("plain", F.col("hits") - F.size("valued")))
-    share = (F.col("plain") + F.size("windows")) / F.col("size")
+    share = _share(F.col("plain") + F.size("windows"))
     same = ~F.exists("values", lambda v: v["a"] != v["b"])
     best = places.select("key", "item", F.struct(share.alias("share"), same.alias("same")).alias("place"))
     best = best.where(F.col("place.share") >= min_share).groupBy("key", "item").agg(F.max("place").alias("place"))

@@ -61,3 +61,9 @@ def test_names_that_begin_sentences_may_change(spark, make_docs):
     tom = "Tom has 5 apples. Tom buys 3 more apples at the shop. How many apples does Tom have now?"
     texts = [tom.replace("Tom", "Ben"), f"Ben asked: {tom}", f"He asked, {tom}", tom.replace("Tom", "Will")]
     assert found(spark, make_docs(texts), [(1, tom)]) == {(0, 1): True, (1, 1): False, (2, 1): False, (3, 1): True}
+
+
+def test_items_of_numbers_are_found_verbatim_only(spark, make_docs):
+    series, question = "2, 4, 8, 16, 32, ?", "What comes next: 2, 4, 8, 16, 32, 64, 128?"
+    texts = [f"{CLEAN} {series}", f"{CLEAN} {question}", "What comes next: 10, 20 or nothing", "3, 6, 9, 12, 15, ?"]
+    assert found(spark, make_docs(texts), [(1, series), (2, question)]) == {(0, 1): False, (1, 2): False}
