@@ -78,6 +78,8 @@ def blocks(page: str | None) -> list[Block]:
                 while stack.pop()[0] != tag:
                     pass
             continue
+        if tag == "svg" and token[3].endswith("/"):
+            continue
         if tag in HIDDEN:
             shut = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = shut.end() if shut else size

@@ -52,6 +52,11 @@ def test_blocks_follow_the_elements():
     assert found == [("a", "li"), ("b", "li"), ("x", "p"), ("y", "p"), ("z", "div"), ("tail",), ("1", "td"), ("2", "td")]
 
 
+def test_text_after_a_self_closed_icon_is_kept():
+    page = '<p>one</p><svg class="icon" /><p>two</p><svg><text>no</text></svg><p>three</p><svg/><p>four</p>'
+    assert [b.text for b in blocks(page)] == ["one", "two", "three", "four"]
+
+
 def test_gradients_match_differences():
     labeller = html_extraction.BlockLabeller.untrained()
     labeller.weights = {k: v.astype("f8") for k, v in labeller.weights.items()}
