@@ -13,6 +13,8 @@ comments, notices and forms are put around the article.
 
 from __future__ import annotations
 
+import io
+import pkgutil
 import zlib
 
 import numpy as np
@@ -228,8 +230,17 @@ class BlockLabeller:
         return out
 
 
+def stored_labeller() -> BlockLabeller:
+    """The labeller that comes with the package, fitted by ``train_labeller`` on 300 other pages."""
+    with np.load(io.BytesIO(pkgutil.get_data(__package__, "block_labeller.npz"))) as weights:
+        return BlockLabeller({name: weights[name].astype(np.float32) for name in weights.files})
+
+
 def train_labeller(pages: DataFrame, html: str = "html", max_pages: int = MAX_PAGES, seed: int = 7) -> BlockLabeller:
-    """A labeller fitted on at most ``max_pages`` pages that mark their article, in their own and in other layouts."""
+    """A labeller fitted on at most ``max_pages`` pages that mark their article, in their own and in other layouts.
+
+    If none does, or there are no pages, it is the stored labeller.
+    """
     sample = pages.where(F.contains(F.lower(html), F.lit("<article"))).select(html).limit(max_pages).collect()
     rng, examples = np.random.default_rng(seed), []
     for row in sample:
@@ -238,7 +249,7 @@ def train_labeller(pages: DataFrame, html: str = "html", max_pages: int = MAX_PA
         if labels:
             examples += [(page, labels), *(relaid(page, labels, rng) for _ in range(3))]
     if not examples:
-        raise ValueError("no page marks its article; the labeller needs some that do")
+        return stored_labeller()
     return BlockLabeller.untrained(seed).train(examples, seed)
 
 

@@ -47,6 +47,13 @@ def test_an_unknown_layout_and_odd_pages(spark, labeller):
     assert html_extraction.extract_main_text(df.limit(0), labeller).collect() == []
 
 
+def test_tables_without_a_marked_article_have_a_result(spark):
+    none = spark.createDataFrame([], "page_id bigint, html string")
+    assert html_extraction.extract_main_text(none, html_extraction.train_labeller(none)).collect() == []
+    plain = spark.createDataFrame([(1, PAGE)], none.schema)
+    assert html_extraction.extract_main_text(plain, html_extraction.train_labeller(plain)).first()["text"] == MAIN
+
+
 def test_blocks_follow_the_elements():
     found = [(b.text, *b.path[-1:]) for b in blocks("<ul><li>a<li>b</ul><p>x<br>y<div>z</div>tail<table><tr><td>1<td>2</table>")]
     assert found == [("a", "li"), ("b", "li"), ("x", "p"), ("y", "p"), ("z", "div"), ("tail",), ("1", "td"), ("2", "td")]
