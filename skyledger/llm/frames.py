@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ def append_columns(df: DataFrame, columns: str | list[str], added: str, compute:
     clashing = [f.name for f in fields if f.name.lower() not in {c.lower() for c in needed}]
     kept = df.drop(*clashing)
     schema = T.StructType([*kept.schema.fields, *fields])
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary(), "string": pa.string()}
+    kinds = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary(), "string": pa.string(), "boolean": pa.bool_()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,6 +70,18 @@ class WrittenTables:
         self.written.append(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def keep_bucketed(self, df: DataFrame, name: str, key: str) -> DataFrame:
+        """As ``keep``, with rows dealt into buckets by ``key``, so that joins on it leave this table in place."""
+        path, entry = f"{self.root}/{name}", f"{name}_{uuid.uuid4().hex}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        try:
+            df.write.bucketBy(buckets, key).option("path", path).saveAsTable(entry)
+            self.written.append(name)
+            return self.spark.table(entry)
+        finally:
+            # The files outlive the catalog entry, which only carries the bucketing into the plan.
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
     def drop(self, *names: str) -> None:
         for name in names or tuple(self.written):
             if name in self.written:

@@ -12,7 +12,10 @@ from skyledger.llm import (
     decontamination,
     html_extraction,
     jaccard_join,
+    lexical_search,
     line_dedup,
+    passage_dedup,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     sharding,
@@ -111,3 +114,36 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
     texts = html_extraction.extract_main_text(pages, html_extraction.train_labeller(pages))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many lie in passages that an earlier document holds, and a digest of the rest."""
+    cleaned = passage_dedup.drop_known_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the run with most turns, and digests of all runs and the collapsed text."""
+    more_turns = F.expr(
+        """array_sort(runs, (a, b) -> CASE
+            WHEN a.length * b.period != b.length * a.period THEN if(a.length * b.period > b.length * a.period, -1, 1)
+            WHEN a.start != b.start THEN if(a.start < b.start, -1, 1)
+            ELSE if(a.period < b.period, -1, if(a.period > b.period, 1, 0)) END)"""
+    )
+    found = periodic_runs.collapse_runs(docs).withColumn("top", F.try_element_at(more_turns, F.lit(1)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
