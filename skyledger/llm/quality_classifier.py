@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable
 from math import fsum
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,18 @@ BUCKETS = 1 << 16
 DIMENSIONS = 12
 EPOCHS = 8
 RATE = 0.5
-# Words, and character n-grams, that a Python worker remembers.
+# Words, and character n-grams, that a Python worker remembers; longer words are computed each time.
 CACHE_SIZE = 400_000
+LONGEST_CACHED = 64
+# Words whose buckets are remembered in training.
+TRAINING_CACHE = 150_000
 # Stands for a word that repeats the one before it.
 REPEAT = "\x00repeat"
 
 
 def subwords(word: str) -> tuple[str, set[str]]:
     """The word with its ends marked, and its other character n-grams of 2 to 4."""
-    closed = f"<{word}>" if len(word) <= 40 else f"<{word[:20]}{word[-20:]}>"
+    closed = f"<{word}>"
     grams = {closed[i : i + n] for n in (2, 3, 4) for i in range(len(closed) - n + 1)}
     grams.discard(closed)
     return closed, grams
@@ -42,23 +46,24 @@ def bucket(gram: str) -> int:
     return zlib.crc32(gram.encode("utf-8", "surrogatepass")) % BUCKETS
 
 
-def _buckets(word: str) -> list[int]:
+def _buckets(word: str) -> np.ndarray:
     closed, grams = subwords(word)
-    return [bucket(g) for g in (closed, *sorted(grams))]
+    return np.array([bucket(g) for g in (closed, *sorted(grams))], np.uint16)
 
 
 class _Remembered(dict):
-    """Values computed when first asked for; all are forgotten once there are ``CACHE_SIZE``."""
+    """Values computed when first asked for; all are forgotten once there are ``size``."""
 
-    def __init__(self, compute: Callable[[str], float]):
+    def __init__(self, compute: Callable[[str], Any], size: int = CACHE_SIZE):
         super().__init__()
-        self.compute = compute
+        self.compute, self.size = compute, size
 
-    def __missing__(self, key: str) -> float:
+    def __missing__(self, key: str) -> Any:
         value = self.compute(key)
-        if len(self) >= CACHE_SIZE:
-            self.clear()
-        self[key] = value
+        if len(key) <= LONGEST_CACHED:
+            if len(self) >= self.size:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -85,16 +90,14 @@ class QualityModel:
         rng = np.random.default_rng(seed)
         vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
         output, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
-        seen: dict[str, list[int]] = {}
+        seen = _Remembered(_buckets, TRAINING_CACHE)
         rows = []
         for text in texts:
-            buckets, shares = [], []
             words = _words(text)
-            for w in words:
-                ids = seen.get(w) or seen.setdefault(w, _buckets(w))
-                buckets += ids
-                shares += [1 / (len(ids) * len(words))] * len(ids)
-            ids, where = np.unique(np.array(buckets, np.int32), return_inverse=True)
+            buckets = [seen[w] for w in words] or [np.empty(0, np.uint16)]
+            sizes = np.array([len(b) for b in buckets])
+            ids, where = np.unique(np.concatenate(buckets), return_inverse=True)
+            shares = np.repeat(1 / (np.maximum(sizes, 1) * max(len(words), 1)), sizes)
             rows.append((ids, np.bincount(where, shares, len(ids)).astype(np.float32)))
         steps, total = 0, EPOCHS * len(rows)
         for _ in range(EPOCHS):

@@ -1,58 +1,48 @@
 """Token counts of whole texts through two tiers of lookups, without moving pre-tokens.
 
-Every task first sums up the text chunks it sees most; these short summaries
-give the corpus-wide frequent chunks. Their token counts are broadcast as one
-small table. When texts are counted, a chunk outside that table is encoded by
-the tokenizer once per worker and remembered there.
+The lengths of frequent pre-tokens, found in a bounded sample, are broadcast as one
+small table. A pre-token outside that table is encoded by the tokenizer once per
+worker and remembered there. The sample only decides how much the table saves.
 """
 
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm.frames import append_columns
-from skyledger.llm.pretokens import CHUNK
+from skyledger.llm.pretokens import PRETOKEN
 
-# Frequent chunks in the broadcast table; at some 20 bytes each it stays near a megabyte.
+# Frequent pre-tokens in the broadcast table; at some 20 bytes each it stays near a megabyte.
 TABLE_SIZE = 50_000
-# Chunks a task reports, and those it counts before it forgets the rare ones.
-SUMMARY_SIZE = 5_000
-COUNTED = 200_000
-# Chunks outside the table that a worker remembers.
-CACHE_SIZE = 400_000
+# Documents whose pre-tokens are counted for the table.
+SAMPLE_DOCS = 2_000
+# Pre-tokens outside the table that a worker remembers, and their characters at most.
+CACHE_SIZE = 1_200_000
+LONGEST_CACHED = 64
+# Misses encoded by one call.
+ENCODED = 10_000
 
 
-def frequent_chunks(docs: DataFrame, text: str = "text", size: int = TABLE_SIZE) -> list[str]:
-    """The chunks that occur most over all documents, from one bounded summary per task."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for t in batch.column(0):
-                seen.update(CHUNK.findall(t.as_py() or ""))
-                if len(seen) > COUNTED:
-                    seen = Counter(dict(seen.most_common(COUNTED // 4)))
-        top = [(c, n) for c, n in seen.most_common(SUMMARY_SIZE) if len(c) <= 64]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([c for c, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["chunk", "n"]
-        )
-
-    summaries = docs.select(text).mapInArrow(summarize, "chunk string, n bigint")
-    totals = summaries.groupBy("chunk").agg(F.sum("n").alias("n"))
-    return [r["chunk"] for r in totals.orderBy(F.desc("n"), "chunk").limit(size).collect()]
+def frequent_pretokens(docs: DataFrame, text: str = "text", size: int = TABLE_SIZE, rows: int = SAMPLE_DOCS) -> list[str]:
+    """The pre-tokens that occur most in the first ``rows`` documents that Spark comes by."""
+    seen: Counter[str] = Counter()
+    for row in docs.select(text).limit(rows).collect():
+        seen.update(p for p in PRETOKEN.findall(row[0] or "") if len(p) <= LONGEST_CACHED)
+    return [p for p, _ in seen.most_common(size)]
 
 
 class TokenCounter:
     """Counts tokens as the tokenizer does by default; special strings in a text are single tokens."""
 
     def __init__(self, definition: str, frequent: dict[str, int] | None = None):
+        # Spark already runs a worker per core; threads within each would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -61,26 +51,26 @@ class TokenCounter:
         self.cache: dict[str, int] = dict(self.frequent)
 
     def lengths(self, texts: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        out: list[int] = []
+        for start in range(0, len(texts), ENCODED):
+            out += map(len, self.tokenizer.encode_batch_fast(texts[start : start + ENCODED], add_special_tokens=False))
+        return out
 
     def count(self, text: str | None) -> int:
         if not text:
             return 0
         if any(s in text for s in self.special):
             return self.lengths([text])[0]
-        chunks = CHUNK.findall(text)
+        pretokens = PRETOKEN.findall(text)
         try:
-            return sum(map(self.cache.__getitem__, chunks))
+            return sum(map(self.cache.__getitem__, pretokens))
         except KeyError:
-            total = 0
-            for start in range(0, len(chunks), CACHE_SIZE // 4):
-                part = chunks[start : start + CACHE_SIZE // 4]
-                fresh = list(set(part).difference(self.cache))
-                if len(self.cache) + len(fresh) > CACHE_SIZE + len(self.frequent):
-                    self.cache = dict(self.frequent)
-                    fresh = list(set(part).difference(self.cache))
-                self.cache.update(zip(fresh, self.lengths(fresh)))
-                total += sum(map(self.cache.__getitem__, part))
+            fresh = list(set(pretokens).difference(self.cache))
+            found = dict(zip(fresh, self.lengths(fresh)))
+            total = sum(found[p] if p in found else self.cache[p] for p in pretokens)
+            if len(self.cache) + len(fresh) > CACHE_SIZE + len(self.frequent):
+                self.cache = dict(self.frequent)
+            self.cache.update((p, n) for p, n in found.items() if len(p) <= LONGEST_CACHED)
             return total
 
 
@@ -91,14 +81,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", table
     """``docs`` with ``n_tokens``: the tokens of each whole text, none for a null or empty one.
 
     The tokenizer must split text by the byte-level pattern (``pretokens``) and
-    have no normalizer, so that chunks can be counted apart.
+    have no normalizer, so that pre-tokens can be counted apart.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
     rules = json.loads(definition)
     if rules.get("normalizer") or (rules.get("pre_tokenizer") or {}).get("type") != "ByteLevel" or rules["pre_tokenizer"]["add_prefix_space"]:
-        raise ValueError(f"{tokenizer_path}: only byte-level tokenizers without a normalizer can be counted by chunks")
-    frequent = frequent_chunks(docs, text, table_size)
+        raise ValueError(f"{tokenizer_path}: only byte-level tokenizers without a normalizer can be counted by pre-tokens")
+    frequent = frequent_pretokens(docs, text, table_size)
     table = dict(zip(frequent, TokenCounter(definition).lengths(frequent))) if frequent else {}
     shared = docs.sparkSession.sparkContext.broadcast((definition, table))
     key = hash((definition, tuple(frequent)))

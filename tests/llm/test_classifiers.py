@@ -57,3 +57,12 @@ def test_word_flags():
     hits, rate, near, capitals, *_ = words.features("you r0tter ! The ROTTER left the town and never came back")
     assert (hits, near > 0, capitals > 0) == (2.0, True, True)
     assert words.features(None) == words.features("") == [0.0] * len(toxicity.FEATURES)
+
+
+def test_long_words_count_whole():
+    # Two made-up texts without white space that differ in their middle only.
+    rng = np.random.default_rng(3)
+    left, right = ("".join(chr(0x4E00 + c) for c in rng.integers(0, 3000, 200)) for _ in range(2))
+    texts = ["ab" * 20 + middle + "yz" * 20 for middle in (left, right)]
+    model = quality_classifier.QualityModel.fit(texts * 20, [0, 1] * 20)
+    assert model.score(texts[0]) < 0.2 < 0.8 < model.score(texts[1])

@@ -70,3 +70,13 @@ def test_chunks_join_to_the_text(texts):
         assert "".join(chunks) == text
         assert [p for c in chunks for p in PRETOKEN.findall(c)] == PRETOKEN.findall(text)
     assert regex.findall(SPLIT, " a  b\n\nc") == PRETOKEN.findall(" a  b\n\nc")
+
+
+def test_a_full_count_cache_changes_nothing(monkeypatch, folder):
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    texts = [" ".join(f"wörd{i}," for i in range(k, k + 60)) + "x" * 300 for k in (0, 30, 0)]
+    expected = [len(Tokenizer.from_str(definition).encode(t).ids) for t in texts]
+    monkeypatch.setattr(token_counts, "CACHE_SIZE", 16)
+    counter = token_counts.TokenCounter(definition, {" w": 1})
+    assert [counter.count(t) for t in texts] == expected
