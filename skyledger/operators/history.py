@@ -138,6 +138,11 @@ class SnapshotStore:
         done = self._committed()
         return done[-1] if done else 0
 
+    def location(self) -> str | None:
+        """Folder of the committed history; None before the first."""
+        v = self.version()
+        return None if v == 0 else f"{self.root}/v{v:05d}"
+
     def high_water(self) -> int | None:
         v = self.version()
         if v == 0:

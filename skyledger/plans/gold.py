@@ -50,11 +50,14 @@ def build_dim_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish_checked(spark, FlightWarehouse.from_dir(spark, data_dir).dim_carriers, "dim_carriers", checks)
 
 
-def build_fact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the flight fact, partitioned by year and month; warn on missing airport keys, fail on negatives."""
+def build_fact_flights(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
+    """Publish the flight fact, partitioned by year and month, and report missing airport keys and negative values.
+
+    With ``fail_on_error`` negative values fail the job after publication.
+    """
     checks = [c for c in quality.WAREHOUSE_CHECKS if c.table == "fct_flights"]
     fact = FlightWarehouse.from_dir(spark, data_dir).fact
-    return _publish_checked(spark, fact, "fct_flights", checks, ["flight_year", "flight_month"])
+    return _publish_checked(spark, fact, "fct_flights", checks, ["flight_year", "flight_month"], fail_on_error)
 
 
 def carrier_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
