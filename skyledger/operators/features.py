@@ -18,7 +18,9 @@ flight order, so results do not depend on partitioning or tie order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import hour_of
@@ -32,10 +34,13 @@ from skyledger.operators.windows import (
 from skyledger.schemas import ENRICHED_COLUMNS, FLIGHT_ORDER, STAGED_FLIGHT_COLUMNS
 from skyledger.session import written
 
-# Every ordered window breaks ties by the flight's rank in the total flight
-# order. The rank comes from one global sort (range-partitioned, so parallel
-# whatever the key skew); afterwards windows sort on short keys only, and
-# copies of an identical row keep the same relative place in every window.
+# Rows of one key that a plain window may sort in one task. Features with a larger
+# key use windows that split it.
+HOT_ROWS = 1_000_000
+
+# Copies of an identical row keep the same relative place in every window through
+# this column. Where keys are split it is the flight's rank in the total flight order,
+# from one global sort, so that windows sort on short keys.
 RANK = "_ord"
 HOUR = "_hour"
 DEP_HOUR = "_dep_hour"
@@ -85,22 +90,61 @@ def _window_feature(ranked: DataFrame, name: str) -> DataFrame:
     return out.select(RANK, name)
 
 
-def enrich_flights(completed: DataFrame, only: set[str] | None = None) -> DataFrame:
+# Keys whose rows each window feature sorts together.
+WINDOW_KEYS = {
+    "prev_flight_arr_delay": ["tail_number"],
+    "origin_hourly_flight_count": ["origin", "fl_date", HOUR],
+    **{name: keys for name, (_, keys, _) in TRAILING_MEANS.items()},
+}
+
+
+def features_with_hot_keys(completed: DataFrame, names: list[str], hot_rows: int) -> set[str]:
+    """The features among ``names`` for which one key has more than ``hot_rows`` flights."""
+    flights = completed.withColumn(HOUR, hour_of("crs_dep_time"))
+    if not names or flights.count() <= hot_rows:
+        return set()
+    largest = [
+        flights.groupBy(*WINDOW_KEYS[name]).count().agg(F.lit(name).alias("name"), F.max("count").alias("rows")) for name in names
+    ]
+    return {r["name"] for r in reduce(DataFrame.unionByName, largest).where(F.col("rows") > hot_rows).collect()}
+
+
+def _plain_feature(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with one window feature; each key is sorted by one task."""
+    window = Window.partitionBy(*WINDOW_KEYS[name])
+    if name == "origin_hourly_flight_count":
+        return df.withColumn(name, F.count(F.lit(1)).over(window))
+    order = [F.col(c).asc_nulls_first() for c in [*FLIGHT_ORDER, RANK]]
+    if name == "prev_flight_arr_delay":
+        by_departure = [F.col(c).asc_nulls_first() for c in ("fl_date", "dep_time")]
+        return df.withColumn(name, F.lag("arr_delay").over(window.orderBy(*by_departure, *order[1:])))
+    value, _, rows = TRAILING_MEANS[name]
+    return df.withColumn(name, F.avg(value).over(window.orderBy(*order).rowsBetween(-rows, -1)))
+
+
+def enrich_flights(completed: DataFrame, only: set[str] | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Completed flights plus the eight feature columns.
 
     ``only`` limits the ordered-window features computed (the others are
     NULL); callers that read a subset of the features use it to skip whole
     window pipelines. The calendar flags and the label are always computed.
 
-    Flights are ranked once and the ranked rows are written, when this function
-    is called. Each feature is then computed on a few columns of them and joined
-    back by rank, so wide rows are shuffled once for all features.
+    The flights are counted when this function is called. Features whose keys all stay
+    within ``hot_rows`` are plain windows. For others the flights are ranked and written
+    once; each such feature is computed on a few columns of them, with large keys split,
+    and joined back by rank.
     """
-    wanted = set(WINDOW_FEATURES) if only is None else set(only)
-    df = ranked = written(rank_flights(completed), "ranked-flights") if wanted else completed
+    wanted = [name for name in WINDOW_FEATURES if only is None or name in only]
+    hot = features_with_hot_keys(completed, wanted, hot_rows)
+    if hot:
+        df = ranked = written(rank_flights(completed), "ranked-flights")
+    else:
+        df = completed.withColumn(RANK, F.monotonically_increasing_id()).withColumn(HOUR, hour_of("crs_dep_time"))
     for name in WINDOW_FEATURES:
-        if name in wanted:
+        if name in hot:
             df = df.join(_window_feature(ranked, name), RANK, "left")
+        elif name in wanted:
+            df = _plain_feature(df, name)
         else:
             dtype = "bigint" if name == "origin_hourly_flight_count" else "double"
             df = df.withColumn(name, F.lit(None).cast(dtype))

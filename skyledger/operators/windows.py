@@ -7,23 +7,14 @@ flights, so these operators never sort a whole key in one task:
 * Rows are first windowed inside *buckets*: the key plus the leading order
   columns (by default the flight date and scheduled minute). A bucket is
   bounded by the calendar, not by the data volume.
-* Per-bucket totals form a small table (at most one row per key and bucket).
-  A window over it, per key, yields each bucket's offset: rows, sums and
-  counts of all earlier buckets. That window is bounded by the number of
-  buckets of a key (days x minutes), whatever the data volume.
-* Row position, running sum and running count follow as offset + in-bucket
-  value. A trailing mean over the previous ``n`` rows is then a difference
-  of two running sums; the older one is fetched with an equi-join on
-  ``(key, position)``, which hash-distributes evenly even for a hot key.
-
-Side tables (bucket offsets, running sums by position, each bucket's last
-value) are computed from a narrow ``base`` frame holding the same rows, so
-chaining several operators on a wide frame never re-executes earlier ones.
-Identical rows are interchangeable: a row's result depends only on its
-position's neighbourhood, which is the same whichever copy takes it.
-
-Running sums are decimals, so differences are exact for values with up to 10
-decimal places (delays are whole minutes).
+* Per-bucket row counts form a small table (at most one row per key and bucket).
+  A window over it, per key, yields each bucket's offset: the rows of all earlier
+  buckets. That window is bounded by the number of buckets of a key, whatever the
+  data volume.
+* A row's position within its key is its bucket's offset plus its place in the
+  bucket. Positions cut a key into blocks of equal size, and the last rows of each
+  block are copied to the next, so that every frame of a trailing mean lies whole
+  within one block. A hot key spreads over as many tasks as it has blocks.
 
 NULL keys form one group (SQL window semantics). Nullable key and bucket
 columns are normalised into a (NULL marker, value) pair so that joins stay
@@ -36,7 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SUM_TYPE = T.DecimalType(38, 10)
+# Rows of a key that a trailing mean handles in one task.
+BLOCK_ROWS = 100_000
 
 
 def _default_for(dtype: T.DataType) -> Column:
@@ -118,85 +110,32 @@ def previous_value(
     return wide.drop("_pv_first", "_pv_carry", *part)
 
 
-def _prefix_tables(
-    base: DataFrame, value: str, keys: list[str], order: list[str], bucket: list[str]
-) -> tuple[DataFrame, DataFrame, list[str], list[str]]:
-    """Bucket offsets and running totals by position, from the narrow base."""
-    nb = _narrow(base, keys, list(order), value)
-    nb, kcols, _ = _normalise(nb, keys, "_tk")
-    nb, bcols, border = _normalise(nb, bucket, "_tb")
-    part = kcols + bcols
-    v = F.coalesce(F.col(value).cast(_SUM_TYPE), F.lit(0).cast(_SUM_TYPE))
-    has = F.col(value).isNotNull().cast("long")
-    totals = nb.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_tr_bn"), F.sum(v).alias("_tr_bs"), F.sum(has).alias("_tr_bc")
-    )
-    earlier = Window.partitionBy(*kcols).orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *part,
-        F.coalesce(F.sum("_tr_bn").over(earlier), F.lit(0)).alias("_tr_n0"),
-        F.coalesce(F.sum("_tr_bs").over(earlier), F.lit(0).cast(_SUM_TYPE)).alias("_tr_s0"),
-        F.coalesce(F.sum("_tr_bc").over(earlier), F.lit(0)).alias("_tr_c0"),
-    )
-    w = Window.partitionBy(*part).orderBy(*_sort(order))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    positions = (
-        nb.withColumn("_tr_rk", F.row_number().over(w).cast("long"))
-        .withColumn("_tr_s", F.sum(v).over(running))
-        .withColumn("_tr_c", F.sum(has).over(running))
-        .join(offsets, part, "inner")
-        .select(
-            *[F.col(k).alias(f"_tro{i}") for i, k in enumerate(kcols)],
-            (F.col("_tr_n0") + F.col("_tr_rk")).alias("_tro_pos"),
-            (F.col("_tr_s0") + F.col("_tr_s")).alias("_tro_S"),
-            (F.col("_tr_c0") + F.col("_tr_c")).alias("_tro_C"),
-        )
-    )
-    return offsets, positions, kcols, bcols
-
-
 def trailing_rows_mean(
-    df: DataFrame,
-    value: str,
-    keys: list[str],
-    order: list[str],
-    bucket: list[str],
-    rows: int,
-    out: str,
-    base: DataFrame | None = None,
+    df: DataFrame, value: str, keys: list[str], order: list[str], bucket: list[str], rows: int, out: str, block: int = BLOCK_ROWS
 ) -> DataFrame:
     """``out`` = mean of ``value`` over the ``rows`` rows just before each row of its key.
 
     NULL values occupy a row of the frame but do not enter the mean; a frame
-    without values gives NULL. ``order`` must start with the ``bucket``
-    columns; ``base`` holds the same rows as ``df``.
+    without values gives NULL. ``order`` must start with the ``bucket`` columns.
     """
-    base = df if base is None else base
-    offsets, positions, kcols, bcols = _prefix_tables(base, value, keys, order, bucket)
+    if rows > block:
+        raise ValueError("a frame must not be longer than a block")
+    wide, kcols, _ = _normalise(df, keys, "_tk")
+    wide, bcols, border = _normalise(wide, bucket, "_tb")
     part = kcols + bcols
-    wide, _, _ = _normalise(df, keys, "_tk")
-    wide, _, _ = _normalise(wide, bucket, "_tb")
-    w = Window.partitionBy(*part).orderBy(*_sort(order))
-    v = F.coalesce(F.col(value).cast(_SUM_TYPE), F.lit(0).cast(_SUM_TYPE))
-    has = F.col(value).isNotNull().cast("long")
-    running = w.rowsBetween(Window.unboundedPreceding, -1)
-    wide = (
-        wide.withColumn("_tr_rk", F.row_number().over(w).cast("long"))
-        .withColumn("_tr_sp", F.coalesce(F.sum(v).over(running), F.lit(0).cast(_SUM_TYPE)))
-        .withColumn("_tr_cp", F.coalesce(F.sum(has).over(running), F.lit(0)))
-        .join(offsets, part, "left")
-        .withColumn("_tr_pos", F.col("_tr_n0") + F.col("_tr_rk"))
-        .withColumn("_tr_look", F.col("_tr_pos") - (rows + 1))
-    )
-    cond = [wide[k] == positions[f"_tro{i}"] for i, k in enumerate(kcols)] + [
-        wide["_tr_look"] == positions["_tro_pos"]
-    ]
-    wide = wide.join(positions, cond, "left")
-    s_win = F.col("_tr_s0") + F.col("_tr_sp") - F.coalesce(F.col("_tro_S"), F.lit(0).cast(_SUM_TYPE))
-    c_win = F.col("_tr_c0") + F.col("_tr_cp") - F.coalesce(F.col("_tro_C"), F.lit(0))
-    wide = wide.withColumn(out, F.when(c_win > 0, s_win.cast("double") / c_win.cast("double")))
-    drop = [c for c in wide.columns if c.startswith("_tr")] + part
-    return wide.drop(*drop)
+    earlier = Window.partitionBy(*kcols).orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = wide.groupBy(*part).agg(F.count(F.lit(1)).alias("_tr_n"))
+    offsets = offsets.select(*part, F.coalesce(F.sum("_tr_n").over(earlier), F.lit(0)).alias("_tr_before"))
+    rank = F.row_number().over(Window.partitionBy(*part).orderBy(*_sort(order)))
+    wide = wide.withColumn("_tr_rank", rank).join(offsets, part)
+    wide = wide.withColumn("_tr_pos", F.col("_tr_before") + F.col("_tr_rank") - 1)
+    # The last rows of a block also lead the next one, where they only fill frames.
+    own = F.expr(f"_tr_pos div {block}")
+    places = F.when(F.col("_tr_pos") % block >= block - rows, F.array(own, own + 1)).otherwise(F.array(own))
+    wide = wide.select("*", F.posexplode(places).alias("_tr_copy", "_tr_block"))
+    frame = Window.partitionBy(*kcols, "_tr_block").orderBy("_tr_pos").rowsBetween(-rows, -1)
+    wide = wide.withColumn(out, F.avg(value).over(frame)).where("_tr_copy = 0")
+    return wide.drop(*part, *[c for c in wide.columns if c.startswith("_tr_")])
 
 
 def group_count(df: DataFrame, keys: list[str], out: str) -> DataFrame:

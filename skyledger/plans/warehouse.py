@@ -1,9 +1,10 @@
 """The flight warehouse assembled from the operators.
 
 ``FlightWarehouse`` holds the three bronze inputs and exposes every silver and
-gold table as a lazy ``DataFrame``. Nothing runs until a caller acts on a
-table, and each table's plan is only what it needs: Catalyst prunes window
-features and joins that a downstream query never reads.
+gold table as a lazy ``DataFrame``. Each table's plan is only what it needs:
+Catalyst prunes window features and joins that a downstream query never reads.
+Naming a table with window features counts the flights, and sorts and writes them if
+one key is too large for a task; nothing else runs until a caller acts on a table.
 
 Layers::
 

@@ -22,5 +22,5 @@ def test_warehouse_path_stays_in_the_jvm(spark, small_dir):
 
 def test_marts_skip_unread_window_features(spark, small_dir):
     wh = FlightWarehouse.from_dir(spark, small_dir)
-    assert "_ord#" in _plan(wh.fact)
-    assert "_ord#" not in _plan(wh.carrier_mart)
+    assert "lag(arr_delay#" in _plan(wh.fact)
+    assert "lag(arr_delay#" not in _plan(wh.carrier_mart)

@@ -10,7 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import canonical
+from skyledger.operators import features
 from skyledger.operators.windows import previous_value, trailing_days_mean, trailing_rows_mean
+from skyledger.plans.warehouse import FlightWarehouse
 
 
 def _rows(n=600, seed=3):
@@ -35,7 +37,7 @@ def _frame(spark):
 def test_trailing_rows_mean_matches_plain_window(spark):
     df = _frame(spark)
     order = ["day", "hour", "ord"]
-    got = trailing_rows_mean(df, "v", ["k"], order, ["day", "hour"], 5, "m").select("k", "ord", "m")
+    got = trailing_rows_mean(df, "v", ["k"], order, ["day", "hour"], 5, "m", block=7).select("k", "ord", "m")
     w = Window.partitionBy("k").orderBy(*order).rowsBetween(-5, -1)
     want = df.select("k", "ord", F.avg("v").over(w).alias("m"))
     assert canonical(got.collect()) == canonical(want.collect())
@@ -56,3 +58,11 @@ def test_trailing_days_mean_excludes_current_day(spark):
     ).withColumn("d", F.to_date("d"))
     got = {(r["d"].isoformat(), r["m"]) for r in trailing_days_mean(df, "v", ["k"], "d", 30, "m").collect()}
     assert got == {("2025-01-01", None), ("2025-01-02", 10.0), ("2025-02-15", None)}
+
+
+def test_features_are_the_same_with_split_keys(spark, small_dir):
+    completed = FlightWarehouse.from_dir(spark, small_dir).completed
+    plain, split = features.enrich_flights(completed), features.enrich_flights(completed, hot_rows=10)
+    assert canonical(plain.collect()) == canonical(split.collect())
+    assert features.features_with_hot_keys(completed, features.WINDOW_FEATURES, 10) >= {"carrier_90d_avg_delay"}
+    assert features.features_with_hot_keys(completed, features.WINDOW_FEATURES, 10**6) == set()
