@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import struct
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -75,10 +76,17 @@ class ByteBpe:
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
-        self.whole = {_mapped(t): i for i, t in enumerate(tokens)}
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=serialize_model(tokens))
         self.cache: dict[str, bytes] = {}
 
+    # Only encoding needs these two.
+    @cached_property
+    def whole(self) -> dict[str, int]:
+        return {_mapped(t): i for i, t in enumerate(self.tokens)}
+
+    @cached_property
+    def model(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=serialize_model(self.tokens))
+
     def _learn(self, chunks: list[str]) -> None:
         if len(self.cache) + len(chunks) > CACHE_SIZE:
             self.cache.clear()
@@ -151,6 +159,18 @@ def encode_documents(docs: DataFrame, tokens: list[bytes], text: str = "text") -
     return append_columns(docs, text, "token_ids binary, n_tokens bigint", compute)
 
 
+def encode_and_decode(docs: DataFrame, tokens: list[bytes], text: str = "text") -> DataFrame:
+    """As ``encode_documents``, with ``decoded`` besides: the bytes that the ids stand for, all in one pass."""
+    shared = _Shared(docs.sparkSession, tokens)
+
+    def compute(texts: pa.Array) -> list:
+        coder = _coder(shared)
+        ids = [coder.encode(t.as_py()) for t in texts]
+        return [ids, [len(x) // 4 for x in ids], [coder.decode(x) for x in ids]]
+
+    return append_columns(docs, text, "token_ids binary, n_tokens bigint, decoded binary", compute)
+
+
 def decode_documents(encoded: DataFrame, tokens: list[bytes], ids: str = "token_ids") -> DataFrame:
     """``encoded`` with ``decoded``: the bytes of each row's token ids, empty for null ids."""
     shared = _Shared(encoded.sparkSession, tokens)

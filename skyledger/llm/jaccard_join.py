@@ -24,7 +24,7 @@ share of all documents are found beforehand, chunk by chunk, and don't travel.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -140,7 +140,7 @@ class _Hot:
         return np.where(self.hashes[at] == shingles, self.counts[at], 0)
 
 
-# A chunk's shingles in one part: ``held`` counts them per member of the chunk, in the order they are packed in.
+# A chunk's shingles in one part: ``held`` names the members of the chunk that hold some and counts these, in packed order.
 PACKED = "part int, chunk binary, members binary, sizes binary, held binary, shingles binary, counts binary"
 
 
@@ -167,18 +167,22 @@ def _send(parts: int, hot) -> object:
                     own = order[cuts[p] : cuts[p + 1]]
                     if len(own) or p == 0:
                         head = (members, sizes.tobytes()) if p == 0 else (b"", b"")
-                        held = np.bincount(at[own], minlength=len(distinct)).astype(np.int32)
                         counts = known[own].astype(np.int32).tobytes() if known[own].any() else b""
-                        rows.append((p, chunk, *head, held.tobytes(), shingles[own].tobytes(), counts))
+                        rows.append((p, chunk, *head, _tally(at[own]), shingles[own].tobytes(), counts))
                 yield pa.RecordBatch.from_arrays([pa.array(c) if i else pa.array(c, pa.int32()) for i, c in enumerate(zip(*rows))], names=names)
 
     return run
 
 
+def _tally(owners: np.ndarray) -> bytes:
+    """Packs ascending member numbers as the distinct ones followed by how often each occurs."""
+    return np.concatenate(np.unique(owners, return_counts=True)).astype("<i4").tobytes()
+
+
 def _owners(held: bytes) -> np.ndarray:
     """The chunk member that each packed shingle belongs to."""
-    counts = np.frombuffer(held, np.int32)
-    return np.repeat(np.arange(len(counts)), counts)
+    members, counts = np.frombuffer(held, "<i4").reshape(2, -1)
+    return np.repeat(members, counts)
 
 
 def _count_part(rows: pd.DataFrame) -> pd.DataFrame:
@@ -194,8 +198,7 @@ def _count_part(rows: pd.DataFrame) -> pd.DataFrame:
     shared, start, out = counts != 1, 0, []
     for held, own, n in zip(rows["held"], shingles, lengths):
         keep = shared[start : start + n]
-        held = np.bincount(_owners(held)[keep], minlength=len(held) // 4).astype(np.int32)
-        out.append((held.tobytes(), own[keep].tobytes(), counts[start : start + n][keep].tobytes()))
+        out.append((_tally(_owners(held)[keep]), own[keep].tobytes(), counts[start : start + n][keep].tobytes()))
         start += n
     return rows.assign(held=[x[0] for x in out], shingles=[x[1] for x in out], counts=[x[2] for x in out])
 
@@ -238,28 +241,61 @@ def _entries(shingles: np.ndarray, counts: np.ndarray, n: int) -> list[tuple[int
     return out
 
 
-INDEX = "node binary, n int, shared int, shingles binary, band int, entry bigint"
+# Rows with the shared shingles of a text, and rows with packed index entries of many texts in one part of the hash space.
+INDEX = "node binary, shingles binary, part int, entries binary"
+ENTRIES = "entry bigint, node binary, n int, shared int"
+_ENTRY = np.dtype([("entry", "<i8"), ("node", "V16"), ("n", "<i4"), ("shared", "<i4")])
+
+
+def _index_chunk(parts: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Index entries of a chunk's texts, dealt out to ``parts``, and the shared shingles of each text that has entries."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        head = rows.loc[rows["members"].str.len() > 0].iloc[0]
+        members, sizes = head["members"], np.frombuffer(head["sizes"], np.int32)
+        at = np.concatenate([_owners(x) for x in rows["held"]])
+        order = np.argsort(at, kind="stable")
+        shingles = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["shingles"]])[order]
+        counts = np.concatenate([np.frombuffer(x, np.int32) for x in rows["counts"]])[order]
+        cuts = np.searchsorted(at[order], np.arange(len(sizes) + 1))
+        sets, packed = [], [np.empty(0, _ENTRY)]
+        for k, n in enumerate(sizes.tolist()):
+            own = slice(cuts[k], cuts[k + 1])
+            entries = _entries(shingles[own], counts[own], n) if n else []
+            if entries:
+                node = members[16 * k : 16 * k + 16]
+                sets.append((node, np.sort(shingles[own]).tobytes(), None, None))
+                bands, hashes = np.array(entries, np.int64).view(np.uint64).T
+                mixed = np.unique(_mix(hashes + bands * _STEP))
+                of_text = np.empty(len(mixed), _ENTRY)
+                of_text["entry"], of_text["node"] = mixed.view(np.int64), np.void(node)
+                of_text["n"], of_text["shared"] = n, cuts[k + 1] - cuts[k]
+                packed.append(of_text)
+        entries = np.concatenate(packed)
+        part = ((entries["entry"].view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        dealt = [(None, None, p, entries[order[cuts[p] : cuts[p + 1]]].tobytes()) for p in np.flatnonzero(np.diff(cuts))]
+        return pd.DataFrame(sets + dealt, columns=["node", "shingles", "part", "entries"]).astype({"part": "Int32"})
 
+    return run
 
-def _index_chunk(rows: pd.DataFrame) -> pd.DataFrame:
-    """Index entries of a chunk's texts, and one row with the shared shingles of each text that has entries."""
-    head = rows.loc[rows["members"].str.len() > 0].iloc[0]
-    members, sizes = head["members"], np.frombuffer(head["sizes"], np.int32)
-    at = np.concatenate([_owners(x) for x in rows["held"]])
-    order = np.argsort(at, kind="stable")
-    shingles = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["shingles"]])[order]
-    counts = np.concatenate([np.frombuffer(x, np.int32) for x in rows["counts"]])[order]
-    cuts = np.searchsorted(at[order], np.arange(len(sizes) + 1))
-    out = []
-    for k, n in enumerate(sizes.tolist()):
-        own = slice(cuts[k], cuts[k + 1])
-        entries = _entries(shingles[own], counts[own], n) if n else []
-        if entries:
-            node, shared = members[16 * k : 16 * k + 16], int(cuts[k + 1] - cuts[k])
-            out.append((node, n, shared, np.sort(shingles[own]).tobytes(), None, None))
-            out += [(node, n, shared, None, band, entry) for band, entry in set(entries)]
-    made = pd.DataFrame(out, columns=["node", "n", "shared", "shingles", "band", "entry"])
-    return made.astype({"band": "Int32", "entry": "Int64", "n": "int32", "shared": "int32"})
+
+def _shared_entries(rows: pd.DataFrame) -> pd.DataFrame:
+    """The index entries of one part that several different texts have, once per text."""
+    entries = np.frombuffer(b"".join(rows["entries"]), _ENTRY)
+    halves = entries["node"].copy().view("<u8").reshape(-1, 2)
+    order = np.lexsort((halves[:, 1], halves[:, 0], entries["entry"]))
+    entries, halves = entries[order], halves[order]
+    changed = np.ones(len(entries) + 1, bool)
+    changed[1:-1] = entries["entry"][1:] != entries["entry"][:-1]
+    fresh = changed[:-1].copy()
+    fresh[1:] |= (halves[1:] != halves[:-1]).any(axis=1)
+    # An entry stays if its texts are more than one.
+    texts = np.add.reduceat(fresh, np.flatnonzero(changed[:-1]), dtype=np.int64)
+    entries = entries[fresh & (texts[np.cumsum(changed[:-1]) - 1] > 1)]
+    nodes = [node.tobytes() for node in entries["node"]]
+    return pd.DataFrame({"entry": entries["entry"], "node": nodes, "n": entries["n"], "shared": entries["shared"]})
 
 
 def _similar(overlap: Column, n: Column, m: Column) -> Column:
@@ -333,9 +369,10 @@ def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     parts = 1 + shingles // PART_SHINGLES
     sent = docs.select(text).mapInArrow(_send(parts, hot), PACKED)
     counted = sent.groupBy("part").applyInPandas(_count_part, PACKED)
-    index = tables.keep(counted.groupBy("chunk").applyInPandas(_index_chunk, INDEX), "index")
-    sets = index.where("band IS NULL").select("node", "shingles").dropDuplicates(["node"])
-    edges = _links(index.where("band IS NOT NULL").drop("shingles"), sets, tables)
+    index = tables.keep(counted.groupBy("chunk").applyInPandas(_index_chunk(parts), INDEX), "index")
+    entries = index.where("part IS NOT NULL").select("part", "entries").groupBy("part").applyInPandas(_shared_entries, ENTRIES)
+    sets = index.where("part IS NULL").select("node", "shingles").dropDuplicates(["node"])
+    edges = _links(tables.keep(entries, "entries"), sets, tables)
     roots = connect(edges, tables)
     known = members.where("n > 0").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = known.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -348,10 +385,10 @@ def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
 def _links(entries: DataFrame, sets: DataFrame, tables: WrittenTables) -> DataFrame:
     """Links (a, b) between similar texts that connect all that similarity connects."""
-    entries = entries.dropDuplicates(["band", "entry", "node"])
     typical = F.max_by("node", F.struct(F.col("shared") / F.col("n"), F.col("node")))
-    hubs = entries.groupBy("band", "entry").agg(typical.alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    placed = tables.keep(entries.join(hubs, ["band", "entry"]), "placed")
+    hubs = entries.groupBy("entry").agg(typical.alias("hub"))
+    placed = tables.keep(entries.join(hubs, "entry").drop("entry").distinct(), "placed")
+    tables.drop("entries")
     spokes = placed.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     overlaps = tables.keep(_overlaps(spokes, sets), "spokes")
     sizes = placed.select("node", "n").distinct()

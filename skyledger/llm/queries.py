@@ -39,8 +39,7 @@ def _tokenizer(name: str) -> str:
 def encode_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its token ids and of the text decoded from them."""
     tokens = byte_bpe.read_ranks(_tokenizer("byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), tokens).drop("text")
-    decoded = byte_bpe.decode_documents(encoded, tokens)
+    decoded = byte_bpe.encode_and_decode(_table(spark, data_dir, "documents").select("doc_id", "text"), tokens)
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -38,6 +38,13 @@ def test_ids_equal_those_of_the_rank_library_and_decode_to_the_text(make_docs, f
         assert bytes(row["decoded"]).decode() == text
 
 
+def test_one_pass_gives_the_same_as_two(make_docs, folder, odd_texts):
+    tokens = byte_bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    docs = make_docs(odd_texts)
+    two = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, tokens), tokens)
+    assert byte_bpe.encode_and_decode(docs, tokens).orderBy("doc_id").collect() == two.orderBy("doc_id").collect()
+
+
 def test_a_full_cache_changes_nothing(monkeypatch, folder):
     tokens = byte_bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     text = " ".join(f"word{i}" for i in range(300))
