@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -82,6 +83,15 @@ class WrittenTables:
             # The files outlive the catalog entry, which only carries the bucketing into the plan.
             self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
 
+    def release_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of tables that are written by now.
+
+        It does so once the driver has forgotten the plans behind them, which may
+        otherwise take until its memory runs low.
+        """
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
+
     def drop(self, *names: str) -> None:
         for name in names or tuple(self.written):
             if name in self.written:

@@ -124,6 +124,17 @@ def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.nulls(m, pa.int64()), pa.nulls(m, pa.binary()), pa.array(counts[often]), hot], names=names)
 
 
+def _pack(shingles: np.ndarray) -> bytes:
+    """The lower 48 bits of each hash, which tell the shingles of any two texts apart."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 class _Hot:
     """Hashes and counts of hot shingles, sorted by hash, as broadcast to all tasks."""
 
@@ -168,7 +179,7 @@ def _send(parts: int, hot) -> object:
                     if len(own) or p == 0:
                         head = (members, sizes.tobytes()) if p == 0 else (b"", b"")
                         counts = known[own].astype(np.int32).tobytes() if known[own].any() else b""
-                        rows.append((p, chunk, *head, _tally(at[own]), shingles[own].tobytes(), counts))
+                        rows.append((p, chunk, *head, _tally(at[own]), _pack(shingles[own]), counts))
                 yield pa.RecordBatch.from_arrays([pa.array(c) if i else pa.array(c, pa.int32()) for i, c in enumerate(zip(*rows))], names=names)
 
     return run
@@ -188,7 +199,7 @@ def _owners(held: bytes) -> np.ndarray:
 def _count_part(rows: pd.DataFrame) -> pd.DataFrame:
     """Keeps the shingles that several texts hold, with their counts, and returns them to their chunks."""
     rows = rows.drop_duplicates("chunk")
-    shingles = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+    shingles = [_unpack(x) for x in rows["shingles"]]
     lengths = np.array([len(x) for x in shingles])
     known = np.concatenate([np.frombuffer(c, np.int32) if c else np.zeros(n, np.int32) for c, n in zip(rows["counts"], lengths)])
     every = np.concatenate(shingles)
@@ -198,7 +209,7 @@ def _count_part(rows: pd.DataFrame) -> pd.DataFrame:
     shared, start, out = counts != 1, 0, []
     for held, own, n in zip(rows["held"], shingles, lengths):
         keep = shared[start : start + n]
-        out.append((_tally(_owners(held)[keep]), own[keep].tobytes(), counts[start : start + n][keep].tobytes()))
+        out.append((_tally(_owners(held)[keep]), _pack(own[keep]), counts[start : start + n][keep].tobytes()))
         start += n
     return rows.assign(held=[x[0] for x in out], shingles=[x[1] for x in out], counts=[x[2] for x in out])
 
@@ -255,7 +266,7 @@ def _index_chunk(parts: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         members, sizes = head["members"], np.frombuffer(head["sizes"], np.int32)
         at = np.concatenate([_owners(x) for x in rows["held"]])
         order = np.argsort(at, kind="stable")
-        shingles = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["shingles"]])[order]
+        shingles = np.concatenate([_unpack(x) for x in rows["shingles"]])[order]
         counts = np.concatenate([np.frombuffer(x, np.int32) for x in rows["counts"]])[order]
         cuts = np.searchsorted(at[order], np.arange(len(sizes) + 1))
         sets, packed = [], [np.empty(0, _ENTRY)]
@@ -264,7 +275,7 @@ def _index_chunk(parts: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
             entries = _entries(shingles[own], counts[own], n) if n else []
             if entries:
                 node = members[16 * k : 16 * k + 16]
-                sets.append((node, np.sort(shingles[own]).tobytes(), None, None))
+                sets.append((node, _pack(np.sort(shingles[own])), None, None))
                 bands, hashes = np.array(entries, np.int64).view(np.uint64).T
                 mixed = np.unique(_mix(hashes + bands * _STEP))
                 of_text = np.empty(len(mixed), _ENTRY)
@@ -309,7 +320,7 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             left, right = batch.column("left"), batch.column("right")
             n = [
-                len(np.intersect1d(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), assume_unique=True))
+                len(np.intersect1d(_unpack(x.as_py()), _unpack(y.as_py()), assume_unique=True))
                 for x, y in zip(left, right)
             ]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(n, pa.int32())], names=["a", "b", "overlap"])
@@ -348,6 +359,13 @@ def connect(edges: DataFrame, tables: WrittenTables) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _write_index(texts: DataFrame, hot: _Hot, parts: int, tables: WrittenTables) -> DataFrame:
+    """The written index of all texts, whose frequency order is found in ``parts`` ranges of the hash space."""
+    sent = texts.mapInArrow(_send(parts, texts.sparkSession.sparkContext.broadcast(hot)), PACKED)
+    counted = sent.groupBy("part").applyInPandas(_count_part, PACKED)
+    return tables.keep(counted.groupBy("chunk").applyInPandas(_index_chunk(parts), INDEX), "index")
+
+
 def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, n_shingles, component_id), one per document.
 
@@ -365,13 +383,11 @@ def link_similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     members = summary.where("shingle IS NULL").select("doc_id", "node", "n")
     total, shingles = members.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     hot = summary.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("n").alias("n"))
-    hot = spark.sparkContext.broadcast(_Hot([tuple(r) for r in hot.where(F.col("n") > max(64, total / HOT_SHARE)).collect()]))
-    parts = 1 + shingles // PART_SHINGLES
-    sent = docs.select(text).mapInArrow(_send(parts, hot), PACKED)
-    counted = sent.groupBy("part").applyInPandas(_count_part, PACKED)
-    index = tables.keep(counted.groupBy("chunk").applyInPandas(_index_chunk(parts), INDEX), "index")
+    hot = hot.where(F.col("n") > max(64, total / HOT_SHARE)).collect()
+    index = _write_index(docs.select(text), _Hot([tuple(r) for r in hot]), 1 + shingles // PART_SHINGLES, tables)
     entries = index.where("part IS NOT NULL").select("part", "entries").groupBy("part").applyInPandas(_shared_entries, ENTRIES)
     sets = index.where("part IS NULL").select("node", "shingles").dropDuplicates(["node"])
+    tables.release_shuffles()
     edges = _links(tables.keep(entries, "entries"), sets, tables)
     roots = connect(edges, tables)
     known = members.where("n > 0").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
