@@ -92,30 +92,30 @@ def route_table(
     fact: DataFrame,
     dim_airports: DataFrame,
     s: Slicers | None = None,
+    total: bool = False,
 ) -> DataFrame:
-    """Per route: summed flights, plain mean of monthly means, and the flight-weighted mean."""
-    mart = route_mart
-    f = fact
-    if s is not None and s.origin_codes is not None:
-        mart = mart.where(F.col("origin").isin(s.origin_codes))
-    monthly = mart.groupBy("origin", "dest").agg(
-        F.sum("total_flights").alias("total_flights"), F.avg("avg_arr_delay").alias("avg_arr_delay")
-    )
-    pre = f.groupBy("origin_airport_sk", "dest_airport_sk").agg(
+    """Per route: summed flights, plain mean of monthly means, and the flight-weighted mean.
+
+    With ``total`` a last row without codes sums up all routes shown: its plain mean is
+    that of all monthly means. An empty table has no such row.
+    """
+    shown = F.lit(True) if s is None or s.origin_codes is None else F.col("origin").isin(s.origin_codes)
+    groups = [["origin", "dest"], []] if total else [["origin", "dest"]]
+    monthly = route_mart.where(shown).groupingSets(groups, "origin", "dest")
+    monthly = monthly.agg(F.sum("total_flights").alias("total_flights"), F.avg("avg_arr_delay").alias("avg_arr_delay"))
+    pre = fact.groupBy("origin_airport_sk", "dest_airport_sk").agg(
         F.sum("arr_delay").alias("_s"), F.count("arr_delay").alias("_c")
     )
     o = dim_airports.select(F.col("airport_sk").alias("origin_airport_sk"), F.col("airport_code").alias("origin"))
     d = dim_airports.select(F.col("airport_sk").alias("dest_airport_sk"), F.col("airport_code").alias("dest"))
-    weighted = (
-        pre.join(o, "origin_airport_sk", "inner")
-        .join(d, "dest_airport_sk", "inner")
-        .groupBy("origin", "dest")
-        .agg(F.when(F.sum("_c") > 0, F.sum("_s") / F.sum("_c")).alias("weighted_avg_arr_delay"))
-    )
+    weighted = pre.join(o, "origin_airport_sk").join(d, "dest_airport_sk").where(shown).groupingSets(groups, "origin", "dest")
+    weighted = weighted.agg(F.when(F.sum("_c") > 0, F.sum("_s") / F.sum("_c")).alias("weighted_avg_arr_delay"))
+    weighted = weighted.withColumnsRenamed({"origin": "_origin", "dest": "_dest"})
+    same_route = F.col("origin").eqNullSafe(F.col("_origin")) & F.col("dest").eqNullSafe(F.col("_dest"))
     return (
-        monthly.join(weighted, ["origin", "dest"], "left")
+        monthly.join(weighted, same_route, "left")
         .select("origin", "dest", "total_flights", "avg_arr_delay", "weighted_avg_arr_delay")
-        .orderBy("total_flights", "origin", "dest")
+        .orderBy(F.col("origin").isNull(), "total_flights", "origin", "dest")
     )
 
 

@@ -125,6 +125,9 @@ def reconcile_monthly_files(spark: SparkSession, data_dir: str, root: str | None
     return months.select("year", "month", *counts).fillna(0, counts)
 
 
-def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the headerless airport and airline files into bronze lookup tables, refusing HTML."""
-    return lookups.load_lookup_files(spark, landing_files(spark, data_dir), run_folder(spark, "bronze"))
+def load_lookup_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the headerless airport and airline files into bronze lookup tables, refusing HTML.
+
+    A run with the ``root`` of an earlier one replaces that one's tables.
+    """
+    return lookups.load_lookup_files(spark, landing_files(spark, data_dir), root or run_folder(spark, "bronze"))

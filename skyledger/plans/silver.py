@@ -64,12 +64,8 @@ def trailing_day_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, staged: DataFrame, key: str, tracked: list[str], columns: list[str], root: str):
-    """Replay drops one at a time, oldest first, into a persisted history store."""
-    store = history.SnapshotStore(spark, root, key, tracked, columns)
-    drops = [r["as_of"] for r in staged.select("as_of").distinct().orderBy("as_of").collect()]
-    for ts in drops:
-        store.apply(staged.where(F.col("as_of") == F.lit(ts)))
-    out = store.history()
+    """Replay all new drops into a persisted history store with one write; a repeated key in any of them fails before it."""
+    out = history.SnapshotStore(spark, root, key, tracked, columns).apply(staged)
     if out is None:
         return spark.createDataFrame([], staged.select(*columns).schema).withColumn(
             "valid_from", F.lit(None).cast("timestamp")

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the bronze flight table, the landing files and the SQL log.
 
 Every job reads a file source incrementally, keeps its progress in a
-checkpoint under the session's checkpoint folder, and writes its sink so that
+checkpoint, and writes its sink so that
 a replayed micro-batch replaces its own output (``foreachBatch`` keyed by the
 batch id) - a restart after a stop resumes where the checkpoint left off and
 never counts a row twice.
@@ -13,6 +13,9 @@ bounded without a watermark, at the price of a final merge that is itself a
 plain partial aggregation. Deduplication and session windows need the history
 of keys, so they use Spark's checkpointed state store.
 
+``root`` is the folder of a job's checkpoint and results. A run with the ``root`` of an
+earlier one takes up where that one stopped; without one, each run starts anew.
+
 Each job here runs to the end of the available input (``availableNow``) and
 returns its final result; on a cluster the same definitions run with a
 processing-time trigger.
@@ -66,9 +69,9 @@ def _partials_job(stream: DataFrame, folder: str, keys: list, aggs: list) -> Dat
     return stream.sparkSession.read.parquet(f"{folder}/partials")
 
 
-def stream_carrier_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_carrier_daily_kpis(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily per-carrier flights, delayed flights and mean arrival delay, maintained as flights stream in."""
-    folder = run_folder(spark, "stream-carrier-kpis")
+    folder = root or run_folder(spark, "stream-carrier-kpis")
     flights = staging.completed(staging.stage_flights(stream_table(spark, data_dir, "flights_raw")))
     partials = _partials_job(
         flights,
@@ -93,9 +96,9 @@ def scheduled_departure(df: DataFrame) -> DataFrame:
     return df.withColumn("event_time", clock_timestamp("fl_date", "crs_dep_time"))
 
 
-def stream_airport_hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airport_hourly_departures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly departures and mean departure delay per origin, in tumbling one-hour windows."""
-    folder = run_folder(spark, "stream-hourly-departures")
+    folder = root or run_folder(spark, "stream-hourly-departures")
     flights = scheduled_departure(
         staging.stage_flights(stream_table(spark, data_dir, "flights_raw")).where(~F.col("cancelled"))
     )
@@ -111,14 +114,14 @@ def stream_airport_hourly_departures(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def stream_aircraft_duty_sessions(spark: SparkSession, data_dir: str, gap_hours: int = 4) -> DataFrame:
+def stream_aircraft_duty_sessions(spark: SparkSession, data_dir: str, gap_hours: int = 4, root: str | None = None) -> DataFrame:
     """Duty periods per aircraft: session windows on scheduled departure with a 4-hour gap.
 
     Session state lives in the checkpointed state store and merges across
     micro-batches; with no watermark no flight is dropped for lateness. Each
     micro-batch replaces the published result with the complete one.
     """
-    folder = run_folder(spark, "stream-duty-sessions")
+    folder = root or run_folder(spark, "stream-duty-sessions")
     flights = analytics.known_tail(
         scheduled_departure(staging.completed(staging.stage_flights(stream_table(spark, data_dir, "flights_raw"))))
     )
@@ -145,9 +148,9 @@ def stream_aircraft_duty_sessions(spark: SparkSession, data_dir: str, gap_hours:
     )
 
 
-def stream_dedupe_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_flights(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each distinct bronze row passes once; the seen rows are kept in checkpointed state."""
-    folder = run_folder(spark, "stream-dedupe")
+    folder = root or run_folder(spark, "stream-dedupe")
     rows = stream_table(spark, data_dir, "flights_raw").dropDuplicates(RAW_FLIGHT_COLUMNS)
     (
         rows.writeStream.format("parquet")
@@ -161,9 +164,9 @@ def stream_dedupe_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(read_table(spark, data_dir, "flights_raw").schema).parquet(f"{folder}/result")
 
 
-def stream_ingest_landing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_landing_archives(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest monthly archives as they land: each file once, months that bronze lacked when the stream started."""
-    folder = run_folder(spark, "stream-ingest")
+    folder = root or run_folder(spark, "stream-ingest")
     loaded = analytics.loaded_periods(read_table(spark, data_dir, "flights_raw"))
     loaded_rows = [(r["year"], r["month"]) for r in loaded.collect()]
     files = stream_table(spark, data_dir, "landing_files")
@@ -189,9 +192,9 @@ def stream_ingest_landing_archives(spark: SparkSession, data_dir: str) -> DataFr
     return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def stream_gate_sql_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gate_sql_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Screen generated SQL as questions arrive; nothing is executed."""
-    folder = run_folder(spark, "stream-sql-gate")
+    folder = root or run_folder(spark, "stream-sql-gate")
     requests = stream_table(spark, data_dir, "sql_requests")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -73,3 +73,13 @@ def test_dimension_keys_and_open_end(spark):
 
     assert row["sk"] == hashlib.md5(b"AAA-2025-01-01 06:00:00").hexdigest()
     assert row["is_current"] and row["valid_to"].year == 9999
+
+
+def test_a_repeated_key_in_a_later_drop_fails_before_anything_is_written(spark, tmp_path):
+    columns = "airport_id bigint, name string, city string, country string, iata string, latitude double, longitude double, timezone string, tz_database_timezone string, type string, drop_ts timestamp"
+    row = lambda i, day: (i, "Field", "City", "Arvenia", "AAA", 1.0, 2.0, "1", "Zone", "airport", dt.datetime(2025, 1, day))
+    lookup = spark.createDataFrame([row(1, 1), row(1, 2), row(2, 2)], columns)
+    lookup.write.parquet(f"{tmp_path}/airports_lookup.parquet")
+    with pytest.raises(ValueError, match="repeated within the drop"):
+        silver.snapshot_airports(spark, str(tmp_path), root=f"{tmp_path}/history")
+    assert not (tmp_path / "history").exists()

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from skyledger.schemas import RAW_FLIGHT_COLUMNS, RAW_FLIGHT_SCHEMA
 from skyledger.streaming import jobs
 
@@ -23,3 +26,33 @@ def test_a_flight_exactly_four_hours_later_begins_a_new_duty(spark, tmp_path):
         (at(13, 59), at(18, 0), 2),
     ]
     assert jobs.stream_dedupe_flights(spark, str(tmp_path)).count() == 4
+
+
+def rows_of(df):
+    return sorted(map(str, df.collect()))
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (jobs.stream_carrier_daily_kpis, "flights_raw"),
+        (jobs.stream_airport_hourly_departures, "flights_raw"),
+        (jobs.stream_aircraft_duty_sessions, "flights_raw"),
+        (jobs.stream_dedupe_flights, "flights_raw"),
+        (jobs.stream_ingest_landing_archives, "landing_files"),
+    ],
+)
+def test_a_restarted_job_takes_up_where_it_stopped(spark, small_dir, tmp_path, job, table):
+    data = f"{tmp_path}/data"
+    if table != "flights_raw":
+        spark.read.parquet(f"{small_dir}/flights_raw.parquet").write.parquet(f"{data}/flights_raw.parquet")
+    arriving = spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(2).persist()
+    half = F.spark_partition_id() == 0
+    arriving.where(half).write.parquet(f"{data}/{table}.parquet")
+    job(spark, data, root=f"{tmp_path}/state")
+    arriving.where(~half).write.mode("append").parquet(f"{data}/{table}.parquet")
+    resumed = job(spark, data, root=f"{tmp_path}/state")
+    assert rows_of(resumed) == rows_of(job(spark, small_dir))
+    # With nothing new, a further run adds nothing.
+    assert rows_of(job(spark, data, root=f"{tmp_path}/state")) == rows_of(resumed)
+    arriving.unpersist()
