@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import canonical
 from skyledger.operators.history import SnapshotStore, build_dimension, snapshot_history
+from skyledger.plans import silver
 from skyledger.session import run_folder
 
 COLS = ["code", "name", "city", "lat"]
