@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.operators import analytics
 from skyledger.operators.reconciliation import record_differences
 from skyledger.plans.analytics import AS_OF, LOAD_START
 from skyledger.plans.warehouse import read_table
-from skyledger.schemas import RAW_FLIGHT_COLUMNS, RAW_FLIGHT_FIELDS
-from skyledger.session import run_folder, written
-from skyledger.sources import landing, lookups
-from skyledger.sources.bronze import FLIGHT_RECORD_FIELDS, BronzeFlights
+from skyledger.schemas import RAW_FLIGHT_COLUMNS, RAW_FLIGHT_FIELDS, RAW_FLIGHT_SCHEMA
+from skyledger.session import run_folder
+from skyledger.sources import landing, lookups, storage
+from skyledger.sources.bronze import BronzeFlights
+from skyledger.sources.csv_files import read_csv
 from skyledger.sources.sinks import publish
 
 
@@ -96,24 +99,26 @@ def scheduled_monthly_loads(
 def reconcile_monthly_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Compare each month's archives with its bronze rows, to find records a load lost, changed or repeated.
 
-    The differing records are published as table ``differences`` under ``root``;
-    the result counts them per month. Bronze is only read.
+    The unpacked CSV files stay under ``root``, in a new folder of ``extracted`` for each
+    run. The differing records are published there as table ``differences``; the result
+    counts them per month. Bronze is only read. A file whose column names collide once
+    made safe, or that lacks a flight column, fails the run before anything is compared.
     """
+    root = (root or run_folder(spark, "reconciliation")).rstrip("/")
     archives = landing.archive_files(landing_files(spark, data_dir)).where("is_zip")
     tasks = max(1, min(archives.count(), 2000))
-    records = landing.typed_records(
-        landing.extract_records(archives.repartition(tasks, "path")), RAW_FLIGHT_FIELDS, FLIGHT_RECORD_FIELDS
-    )
-    period = F.format_string("%04d-%02d", *landing.archive_period())
-    # Unpacked once; the counts and the comparison read the written rows.
-    records = written(records.select(*RAW_FLIGHT_COLUMNS, F.col("_problem").alias("problem"), period.alias("period")), "extracted")
-    months = archives.select("year", "month", F.format_string("%04d-%02d", "year", "month").alias("period")).distinct()
+    extracted = f"{root}/extracted/{uuid.uuid4().hex}"
+    landing.extract_csv_files(archives.repartition(tasks, "path"), extracted)
+    records = spark.createDataFrame([], T.StructType([T.StructField("period", T.StringType()), *RAW_FLIGHT_SCHEMA, T.StructField("problem", T.StringType())]))
+    for layout in storage.list_names(spark, extracted):
+        if layout.startswith("layout="):
+            rows = read_csv(spark, f"{extracted}/{layout}", RAW_FLIGHT_FIELDS, ("period", "file"))
+            records = records.unionByName(rows.drop("file").withColumnRenamed("_problem", "problem"))
+    months =archives.select("year", "month", F.format_string("%04d-%02d", "year", "month").alias("period")).distinct()
     bronze = read_table(spark, data_dir, "flights_raw").select(*RAW_FLIGHT_COLUMNS)
     bronze = bronze.withColumn("period", F.format_string("%04d-%02d", "Year", "Month")).join(months, "period", "left_semi")
     valid = records.where("problem IS NULL").drop("problem")
-    differences = publish(
-        spark, record_differences(valid, bronze.select(*valid.columns)), root or run_folder(spark, "reconciliation"), "differences"
-    )
+    differences = publish(spark, record_differences(valid, bronze.select(*valid.columns)), root, "differences")
     parts = [
         records.groupBy("period").agg(F.count_if(F.col("problem").isNull()).alias("file_rows"), F.count("problem").alias("malformed_rows")),
         bronze.groupBy("period").agg(F.count(F.lit(1)).alias("bronze_rows")),
