@@ -48,7 +48,8 @@ def read_csv(
     schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, _CORRUPT, *partitions)])
     rows = (
         spark.read.schema(schema)
-        .options(header=True, mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT, escape='"')
+        # Only a scan that parses every column notices a wrong number of fields.
+        .options(header=True, mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT, columnPruning=False, escape='"')
         .csv(path)
     )
     columns, unparsed = typed_fields(fields, [F.col(f"`{name}`") for name, _ in fields])

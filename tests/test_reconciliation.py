@@ -43,7 +43,7 @@ def store(spark, folder, archives, flights):
 
 def test_months_are_compared_with_files_of_any_column_order(spark, tmp_path):
     names, turned = RAW_FLIGHT_COLUMNS, ["Extra", *reversed(RAW_FLIGHT_COLUMNS)]
-    august = archive(8, (names, [flight(1), flight(2, Origin='"A ""B"", C"'), flight(3), "cut,short", flight("x")]), (turned, [flight(4), flight(4)]))
+    august = archive(8, (names, [flight(1), flight(2, Origin='"A ""B"", C"'), flight(3), "2025,3,8", flight("x")]), (turned, [flight(4), flight(4)]))
     september = archive(9, (names, [flight(5, 9)]))
     page = ("/landing/flights_2025_10.zip", dt.datetime(2025, 10, 1), 1, b"<html>")
     store(spark, tmp_path, [august, september, page], [flight(1), flight(2, Origin='A "B", C'), flight(4), flight(6), flight(7, 10)])
