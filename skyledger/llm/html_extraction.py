@@ -8,7 +8,7 @@ block is judged in the light of the whole page.
 Training labels come from pages that mark their article by element. As other
 pages name their parts differently, training pages also appear in other layouts:
 the article and the rest get other containers, and further parts such as
-comments, notices and forms are put around the article.
+comments, notices and forms are put around the article and between its blocks.
 """
 
 from __future__ import annotations
@@ -52,6 +52,7 @@ OTHER_PATHS = {
     "comments": ["div .comments", "section .comments article", "ol .comment .list li", "div .comment .body", "div .disqus .thread", "ul .replies li"],
 }
 BEFORE, AFTER = ["header", "nav", "notice", "form", "ad"], ["comments", "side", "form", "notice", "ad", "footer"]
+INSIDE = ["form", "side", "ad", "notice", "comments"]
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
@@ -66,16 +67,16 @@ def marked_article(page: list[Block]) -> list[int] | None:
 
 
 def relaid(page: list[Block], labels: list[int], rng: np.random.Generator) -> tuple[list[Block], list[int]]:
-    """The page's texts in another layout, with further parts around the article."""
+    """The page's texts in another layout, with further parts around and inside the article."""
     pick = lambda options: tuple(options[rng.integers(len(options))].split())
     body, article = ("html", "body"), pick(ARTICLE_PATHS)
     main = [b for b, y in zip(page, labels) if y]
     rest = [b.text for b, y in zip(page, labels) if not y] or ["-"]
 
-    def part(kind: str) -> list[Block]:
-        path = body + pick(OTHER_PATHS[kind])
-        # Comments and notices read like prose, so they take their words from the article.
-        prose = kind in ("comments", "notice", "side", "ad") and rng.random() < 0.7
+    def part(kind: str, within: tuple[str, ...] = ()) -> list[Block]:
+        path = body + within + pick(OTHER_PATHS[kind])
+        # These can read like prose, so they often take their words from the article.
+        prose = kind in ("comments", "notice", "side", "ad", "form") and rng.random() < 0.7
         source = [b.text for b in main] if prose else rest
         inner = ("p",) if prose and rng.random() < 0.6 else ()
         linked = float(kind in ("nav", "side", "footer") and not prose)
@@ -87,7 +88,13 @@ def relaid(page: list[Block], labels: list[int], rng: np.random.Generator) -> tu
     tail = lambda b: tuple(n for n in b.path[-1:] if n in HEADINGS or n in ("p", "li", "td", "pre", "blockquote"))
     own = [Block(b.text, body + article + tail(b), b.links) for b in main]
     before, after = around(BEFORE), around(AFTER)
-    return before + own + after, [0] * len(before) + [1] * len(own) + [0] * len(after)
+    labelled = [(b, 1) for b in own]
+    for kind in INSIDE:
+        if rng.random() < 0.25:
+            at = rng.integers(1, len(labelled) + 1)
+            labelled[at:at] = [(b, 0) for b in part(kind, article)]
+    labelled = [(b, 0) for b in before] + labelled + [(b, 0) for b in after]
+    return [b for b, _ in labelled], [y for _, y in labelled]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -47,6 +47,28 @@ def test_an_unknown_layout_and_odd_pages(spark, labeller):
     assert html_extraction.extract_main_text(df.limit(0), labeller).collect() == []
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<form action="/join"><p>Get our letter every week</p><label>Your address</label><button>Join</button></form>',
+        '<aside><h3>More to read</h3><p>The lake that vanished in a night</p></aside>',
+        '<div class="advert"><p>Boots for every river, now cheaper</p></div>',
+        '<div class="newsletter-signup"><p>Sign up and never miss a story</p></div>',
+    ],
+)
+def test_parts_inside_the_article_are_left_out(spark, labeller, part):
+    begin, end = "<p>The river ran low that summer and people walked across.</p>", "<p>They sold fruit until the rain came back.</p>"
+    page = f'<body><nav><a href="/">Home</a></nav><article><h1>Low water</h1>{begin}{part}{end}</article><footer>All rights reserved</footer></body>'
+    row = spark.createDataFrame([(1, page)], "page_id bigint, html string")
+    text = html_extraction.extract_main_text(row, labeller).first()["text"]
+    assert text == "Low water The river ran low that summer and people walked across. They sold fruit until the rain came back."
+
+
+def test_a_stray_quote_ends_with_its_tag():
+    page = """<p class="a"">kept</p><p title='1 > 0'>said "so"</p><a href=x">one</a> <p data="open>two</p>"""
+    assert [b.text for b in blocks(page)] == ["kept", 'said "so"', "one", "two"]
+
+
 def test_tables_without_a_marked_article_have_a_result(spark):
     none = spark.createDataFrame([], "page_id bigint, html string")
     assert html_extraction.extract_main_text(none, html_extraction.train_labeller(none)).collect() == []
