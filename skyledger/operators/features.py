@@ -152,6 +152,26 @@ def enrich_flights(completed: DataFrame, only: set[str] | None = None, hot_rows:
     return df.select(*ENRICHED_COLUMNS)
 
 
+def last_flights(earlier: DataFrame, row_id: str) -> DataFrame:
+    """The flights among ``earlier`` that window features of later flights can read.
+
+    For each key of a feature these are its last flights, as many as the feature looks back.
+    ``row_id`` names a column that tells all rows apart. Enriching the result together with
+    all flights from a later day on gives those the same features as enriching everything.
+    """
+    flights = earlier.withColumn(HOUR, hour_of("crs_dep_time"))
+    latest = [F.col(c).desc_nulls_last() for c in FLIGHT_ORDER]
+    by_departure = [F.col(c).desc_nulls_last() for c in ("fl_date", "dep_time")]
+    picked = []
+    for name, keys in WINDOW_KEYS.items():
+        if name == "origin_hourly_flight_count":
+            continue  # It counts flights of the same day only.
+        rows, order = (TRAILING_MEANS[name][2], latest) if name in TRAILING_MEANS else (1, [*by_departure, *latest[1:]])
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        picked.append(flights.withColumn("_place", place).where(F.col("_place") <= rows))
+    return reduce(DataFrame.unionByName, picked).dropDuplicates([row_id]).select(*earlier.columns)
+
+
 def trailing_day_averages(completed: DataFrame) -> DataFrame:
     """Calendar-day trailing means (30 days by origin and hour, 90 days by carrier and by route).
 
