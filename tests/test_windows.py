@@ -66,3 +66,28 @@ def test_features_are_the_same_with_split_keys(spark, small_dir):
     assert canonical(plain.collect()) == canonical(split.collect())
     assert features.features_with_hot_keys(completed, features.WINDOW_FEATURES, 10) >= {"carrier_90d_avg_delay"}
     assert features.features_with_hot_keys(completed, features.WINDOW_FEATURES, 10**6) == set()
+
+
+def test_sliced_features_are_the_same_after_one_shuffle(spark, small_dir, monkeypatch):
+    # Flights of one carrier on one route, made up for the test from those of many.
+    completed = FlightWarehouse.from_dir(spark, small_dir).completed.withColumns(
+        {"carrier_code": F.lit("AA"), "origin": F.lit("XXX"), "dest": F.lit("YYY"), "crs_dep_time": 800 + F.col("crs_dep_time") % 60}
+    )
+    plain = features.enrich_flights(completed)
+
+    def refuse(df, purpose):
+        raise AssertionError("the flights must not be ranked and written")
+
+    monkeypatch.setattr(features, "written", refuse)
+    sliced = features.enrich_flights(completed, hot_rows=400)
+    assert canonical(plain.collect()) == canonical(sliced.collect())
+
+
+def test_sliced_features_look_back_over_several_slices(spark, small_dir):
+    completed = FlightWarehouse.from_dir(spark, small_dir).completed
+    days, slices = features.cut_days(completed, 40)
+    assert slices > 30
+    names = features.WINDOW_FEATURES
+    columns = [*completed.columns, *names]
+    got = features._sliced_features(completed, names, days, slices).select(*columns)
+    assert canonical(got.collect()) == canonical(features.enrich_flights(completed).select(*columns).collect())
