@@ -28,3 +28,9 @@ def test_model_table_has_few_partitions_however_it_was_shuffled(spark, small_dir
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_repeated_rows_are_not_grouped_before_the_shuffle(spark, small_dir):
+    plan = analytics.duplicate_flight_report(read_table(spark, small_dir, "flights_raw"))._jdf.queryExecution().executedPlan().toString()
+    # Lower steps of a plan are printed later.
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
