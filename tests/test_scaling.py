@@ -34,3 +34,20 @@ def test_repeated_rows_are_not_grouped_before_the_shuffle(spark, small_dir):
     plan = analytics.duplicate_flight_report(read_table(spark, small_dir, "flights_raw"))._jdf.queryExecution().executedPlan().toString()
     # Lower steps of a plan are printed later.
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+
+
+def test_records_leave_an_archive_in_small_batches():
+    class Files:
+        """Stands in for a table of files and keeps the function that expands them."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, expand, schema):
+            return expand
+
+    # A file made up for the test.
+    content = b"header\n" + b"a,b\n" * 9000
+    batches = list(landing.extract_records(Files())(iter([pd.DataFrame({"path": ["f.csv"], "content": [content]})])))
+    assert sum(map(len, batches)) == 9000
+    assert max(map(len, batches)) <= 2000
