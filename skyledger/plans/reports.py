@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import measures, reports, staging, trends
-from skyledger.operators.features import enrich_flights
+from skyledger.operators.features import enrich_flights, first_flights
 from skyledger.plans.landing import ingest_monthly_flights
 from skyledger.plans.warehouse import FlightWarehouse, read_table
+from skyledger.session import written
 
 # Default arguments of the reports and dashboard visuals.
 TREND_CARRIERS = ["RV", "TZ", "KD", "PW"]
@@ -35,10 +36,11 @@ def severe_delays_from_airport(spark: SparkSession, data_dir: str, origin: str |
     return reports.severe_delays_from(wh.fact_core, wh.dim_carriers, wh.dim_airports, origin)
 
 
-def aircraft_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First ten completed flights of each aircraft with the previous flight's arrival delay."""
+def aircraft_timeline(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """First ``n`` completed flights of each aircraft with the previous flight's arrival delay."""
     wh = FlightWarehouse.from_dir(spark, data_dir)
-    return reports.aircraft_timeline(enrich_flights(wh.completed, only={"prev_flight_arr_delay"}))
+    first = written(first_flights(wh.completed, n), "first-flights")
+    return reports.aircraft_timeline(enrich_flights(first, only={"prev_flight_arr_delay"}), n)
 
 
 def active_carriers(spark: SparkSession, data_dir: str) -> DataFrame:

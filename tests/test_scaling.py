@@ -51,3 +51,18 @@ def test_records_leave_an_archive_in_small_batches():
     batches = list(landing.extract_records(Files())(iter([pd.DataFrame({"path": ["f.csv"], "content": [content]})])))
     assert sum(map(len, batches)) == 9000
     assert max(map(len, batches)) <= 2000
+
+
+def test_timeline_enriches_only_the_flights_it_shows(spark, small_dir, monkeypatch):
+    completed = FlightWarehouse.from_dir(spark, small_dir).completed
+    want = report_tables.aircraft_timeline(features.enrich_flights(completed), 3)
+    enriched = []
+
+    def enrich(flights, only):
+        enriched.append(flights.groupBy("tail_number").count().agg(F.max("count")).first()[0])
+        return features.enrich_flights(flights, only)
+
+    monkeypatch.setattr(reports, "enrich_flights", enrich)
+    got = reports.aircraft_timeline(spark, small_dir, n=3)
+    assert canonical(got.collect()) == canonical(want.collect())
+    assert enriched == [3]
