@@ -66,3 +66,14 @@ def test_timeline_enriches_only_the_flights_it_shows(spark, small_dir, monkeypat
     got = reports.aircraft_timeline(spark, small_dir, n=3)
     assert canonical(got.collect()) == canonical(want.collect())
     assert enriched == [3]
+
+
+def test_day_means_join_the_flights_once(spark, small_dir):
+    completed = FlightWarehouse.from_dir(spark, small_dir).completed
+    # NULL keys, made up for the test.
+    completed = completed.withColumns({c: F.when(F.col("flight_number") % 7 != i, F.col(c)) for i, c in enumerate(("origin", "dest", "crs_dep_time", "carrier_code"))})
+    got = features.trailing_day_averages(completed)
+    want = completed.withColumn(features.HOUR, F.expr("crs_dep_time div 100").cast("int"))
+    for name, (value, keys, days) in features.DAY_MEANS.items():
+        want = trailing_days_mean(want, value, keys, "fl_date", days, name)
+    assert canonical(got.collect()) == canonical(want.select(*STAGED_FLIGHT_COLUMNS, *features.DAY_MEANS).collect())
