@@ -77,3 +77,15 @@ def test_day_means_join_the_flights_once(spark, small_dir):
     for name, (value, keys, days) in features.DAY_MEANS.items():
         want = trailing_days_mean(want, value, keys, "fl_date", days, name)
     assert canonical(got.collect()) == canonical(want.select(*STAGED_FLIGHT_COLUMNS, *features.DAY_MEANS).collect())
+
+
+def test_rows_that_lie_by_month_are_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(2025, 1, 1), (2025, 2, 2)], "flight_year int, flight_month int, n int")
+    table = MonthlyTable(spark, str(tmp_path), "t", rows.schema)
+
+    def refuse(*args):
+        raise AssertionError("rows must not be dealt again")
+
+    monkeypatch.setattr(type(rows), "hint", refuse)
+    table.replace(rows, {(2025, 1), (2025, 2)}, {(2025, 1): "a", (2025, 2): "a"}, by_month=True)
+    assert canonical(table.read().collect()) == [(2025, 1, 1), (2025, 2, 2)]
