@@ -114,9 +114,11 @@ def reconcile_monthly_files(spark: SparkSession, data_dir: str, root: str | None
         if layout.startswith("layout="):
             rows = read_csv(spark, f"{extracted}/{layout}", RAW_FLIGHT_FIELDS, ("period", "file"))
             records = records.unionByName(rows.drop("file").withColumnRenamed("_problem", "problem"))
-    months =archives.select("year", "month", F.format_string("%04d-%02d", "year", "month").alias("period")).distinct()
+    months = archives.select("year", "month", F.format_string("%04d-%02d", "year", "month").alias("period")).distinct()
     bronze = read_table(spark, data_dir, "flights_raw").select(*RAW_FLIGHT_COLUMNS)
-    bronze = bronze.withColumn("period", F.format_string("%04d-%02d", "Year", "Month")).join(months, "period", "left_semi")
+    bronze = bronze.withColumn("period", F.format_string("%04d-%02d", "Year", "Month"))
+    # Months are few, but Spark judges them by the size of the archives and would deal the flights by month.
+    bronze = bronze.join(F.broadcast(months), "period", "left_semi")
     valid = records.where("problem IS NULL").drop("problem")
     differences = publish(spark, record_differences(valid, bronze.select(*valid.columns)), root, "differences")
     parts = [

@@ -53,6 +53,20 @@ def test_months_are_compared_with_files_of_any_column_order(spark, tmp_path):
         assert len(list((tmp_path / "out" / "extracted").glob("*/layout=*/period=*/file=*/*.txt"))) == 3 * run
 
 
+def test_flights_are_not_dealt_by_month(spark, tmp_path):
+    store(spark, tmp_path, [archive(8, (RAW_FLIGHT_COLUMNS, [flight(1)]))], [flight(1), flight(2), flight(3, 9)])
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Large archives have the same effect as this setting.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = reconcile_monthly_files(spark, str(tmp_path))
+        joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftSemi" in line]
+        assert joins and all("BroadcastHashJoin" in line for line in joins)
+        assert [tuple(r) for r in found.collect()] == [(2025, 8, 1, 0, 2, 0, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
 def test_no_archives_give_no_months(spark, tmp_path):
     store(spark, tmp_path, [("/landing/flights_2025_08.zip", dt.datetime(2025, 10, 1), 1, b"<html>")], [flight(1)])
     assert reconcile_monthly_files(spark, str(tmp_path)).collect() == []
