@@ -1,10 +1,13 @@
 """How jobs deal out flights, so that no task, worker or driver holds too much of a large table."""
 
+import re
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import canonical
-from skyledger.operators import analytics, features
+from skyledger.operators import analytics, features, star
 from skyledger.operators import reports as report_tables
 from skyledger.operators.windows import trailing_days_mean
 from skyledger.plans import models, reports
@@ -89,3 +92,28 @@ def test_rows_that_lie_by_month_are_written_without_a_shuffle(spark, tmp_path, m
     monkeypatch.setattr(type(rows), "hint", refuse)
     table.replace(rows, {(2025, 1), (2025, 2)}, {(2025, 1): "a", (2025, 2): "a"}, by_month=True)
     assert canonical(table.read().collect()) == [(2025, 1, 1), (2025, 2, 2)]
+
+
+FACT_TABLES = {
+    "fact": lambda wh: wh.fact,
+}
+
+
+@pytest.mark.parametrize("table", FACT_TABLES)
+def test_large_flight_tables_are_dealt_by_days_only(spark, small_dir, capsys, table):
+    wh = FlightWarehouse.from_dir(spark, small_dir)
+    # Flights of one carrier on one route, made up for the test from those of many.
+    flights = wh.completed.withColumns(
+        {"carrier_code": F.lit("AA"), "origin": F.lit("XXX"), "dest": F.lit("YYY"), "crs_dep_time": 800 + F.col("crs_dep_time") % 60}
+    )
+    wh.enriched = features.enrich_flights(flights, hot_rows=400)
+    fields = spark.conf.get("spark.sql.debug.maxToStringFields")
+    try:
+        spark.conf.set("spark.sql.debug.maxToStringFields", "200")
+        FACT_TABLES[table](wh).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", fields)
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (.*)", capsys.readouterr().out)
+    # Whole flights are told by a column that no feature reads.
+    dealt = [how for columns, how in shuffles if "air_time#" in columns]
+    assert dealt and all(how.startswith("hashpartitioning(_slice#") for how in dealt)
