@@ -97,6 +97,7 @@ def test_rows_that_lie_by_month_are_written_without_a_shuffle(spark, tmp_path, m
 FACT_TABLES = {
     "fact": lambda wh: wh.fact,
     "training features": lambda wh: star.training_features(wh.fact, wh.dim_carriers, wh.dim_airports),
+    "point-in-time fact": lambda wh: star.build_point_in_time_fact(wh.enriched, wh.dim_carriers, wh.dim_airports),
 }
 
 
